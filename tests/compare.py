@@ -18,7 +18,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and v != v:
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
