@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 
 from ..catalog import PRICE, TOTAL
 
-HUNDRED = F.lit(100)
-ONE_PERCENT = F.lit(0.01).cast("decimal(3,2)")
+
+def _hundred() -> Column:
+    return F.lit(100)
+
+
+def _one_percent() -> Column:
+    return F.lit(0.01).cast("decimal(3,2)")
 
 
 def retail_price(wholesale: Column, markup_pct: Column) -> Column:
     """Wholesale price plus a percent markup, rounded to the cent, halves away
     from zero.  A missing markup leaves the wholesale price."""
-    raw = wholesale * (HUNDRED + F.coalesce(markup_pct, F.lit(0))) * ONE_PERCENT
+    raw = wholesale * (_hundred() + F.coalesce(markup_pct, F.lit(0))) * _one_percent()
     return F.round(raw, 2).cast(PRICE)
 
 
 def apply_discount(amount: Column, pct: Column, result_type=TOTAL) -> Column:
     """`amount` less `pct` percent, exact and unrounded; null when either is null."""
-    return (amount * (HUNDRED - pct) * ONE_PERCENT).cast(result_type)
+    return (amount * (_hundred() - pct) * _one_percent()).cast(result_type)
 
 
 def round_half_up(amount: Column) -> Column:
