@@ -324,3 +324,139 @@ def receive_supply(root: str) -> dict[int, tuple]:
                     n = q
         result[r["request_id"]] = ("accepted" if code is None else "rejected", code, n)
     return result
+
+
+SPEC_TYPES = {
+    "persons": {"person_id": "id", "last_name": "text", "first_name": "text", "middle_name": "text",
+                "birth_date": "date", "phone": "text"},
+    "buyers": {"buyer_id": "id", "person_id": "id", "discount_pct": "pct"},
+    "offers": {"offer_id": "id", "product_id": "id", "wholesale_price": "price", "supplier_name": "text",
+               "quantity": "int"},
+    "products": {"product_id": "id", "name": "text", "manufacturer": "text", "prescription_only": "bool",
+                 "dosage": "text"},
+}
+NULLABLE = {"buyers": {"person_id", "discount_pct"}}
+POSITIVE = {"offers": {"wholesale_price", "quantity"}, "buyers": {"discount_pct"}}
+UNIQUE_SETS = {"persons": ("last_name", "first_name", "middle_name", "birth_date", "phone"),
+               "products": ("name", "manufacturer", "dosage")}
+PARENTS = {("buyers", "person_id"): "persons", ("offers", "product_id"): "products"}
+
+
+def cast_value(text, kind):
+    """Cast a text value like the generic change jobs do; BAD when it does not cast."""
+    if text is None:
+        return None
+    if kind == "text":
+        return text
+    if kind == "bool":
+        t = text.strip().lower()
+        return True if t in ("true", "t") else False if t in ("false", "f") else BAD
+    if kind == "date":
+        try:
+            return dt.date.fromisoformat(text.strip())
+        except ValueError:
+            return BAD
+    try:
+        if kind in ("id", "int"):
+            return int(text.strip())
+        if kind in ("pct", "price"):
+            return Decimal(text.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except (ValueError, InvalidOperation):
+        return BAD
+    raise ValueError(kind)
+
+
+def row_rules(name, row, parents) -> list[str]:
+    codes = []
+    for c in SPEC_TYPES[name]:
+        v = row[c]
+        if v is None and c not in NULLABLE.get(name, set()):
+            codes.append("23502")
+        if v is not None and c in POSITIVE.get(name, set()) and v <= 0:
+            codes.append("23514")
+        if v is not None and name == "persons" and c == "phone" and not PHONE_RE.fullmatch(v):
+            codes.append("23514")
+        if v is not None and (name, c) in PARENTS and v not in parents[PARENTS[(name, c)]]:
+            codes.append("23503")
+    return codes
+
+
+def patch_rows(root: str) -> dict[int, tuple]:
+    """request_id -> (status, error_code, rows_changed), applied one by one."""
+    state = {}
+    for name, types in SPEC_TYPES.items():
+        df = load(root, name)
+        key = next(iter(types))
+        rows = {}
+        for rec in df.to_dict("records"):
+            r = {c: none(rec[c]) for c in types}
+            for c, k in types.items():
+                if k == "date" and r[c] is not None and hasattr(r[c], "date"):
+                    r[c] = r[c].date()
+                if k in ("id", "int") and r[c] is not None:
+                    r[c] = int(r[c])
+            rows[r[key]] = r
+        state[name] = rows
+    parents = {"persons": set(state["persons"]), "products": set(state["products"])}
+    result = {}
+    order = ["23502", "23514", "23505", "23503"]
+    for rq_ in requests_of(root, "patch"):
+        obj = parse_body(rq_["body"])
+        vals, ok = decode(obj, {"table": "text", "key": "id"})
+        changes = obj.get("changes") if obj is not None else None
+        if not ok or vals["key"] is None or not isinstance(changes, dict):
+            result[rq_["request_id"]] = ("rejected", "22P02", 0)
+            continue
+        name = vals["table"]
+        if name not in SPEC_TYPES:
+            result[rq_["request_id"]] = ("rejected", "42P01", 0)
+            continue
+        types = SPEC_TYPES[name]
+        key = next(iter(types))
+        if any(c not in types or c == key for c in changes):
+            result[rq_["request_id"]] = ("rejected", "42703", 0)
+            continue
+        new_vals = {c: cast_value(text_of(v), types[c]) for c, v in changes.items()}
+        if any(v is BAD for v in new_vals.values()):
+            result[rq_["request_id"]] = ("rejected", "22P02", 0)
+            continue
+        row = state[name].get(vals["key"])
+        if row is None:
+            result[rq_["request_id"]] = ("accepted", None, 0)
+            continue
+        after = {**row, **new_vals}
+        codes = row_rules(name, after, parents)
+        uset = UNIQUE_SETS.get(name)
+        if uset and all(after[c] is not None for c in uset) and any(c in new_vals for c in uset):
+            t = tuple(after[c] for c in uset)
+            if any(k != vals["key"] and tuple(o[c] for c in uset) == t for k, o in state[name].items()):
+                codes.append("23505")
+        code = min(codes, key=order.index) if codes else None
+        if code is None:
+            state[name][vals["key"]] = after
+            result[rq_["request_id"]] = ("accepted", None, 1)
+        else:
+            result[rq_["request_id"]] = ("rejected", code, 0)
+    return result
+
+
+def delete_buyers(root: str) -> dict[int, tuple]:
+    """request_id -> (status, error_code, rows_deleted) for buyer-removal conditions."""
+    buyers = set(int(b) for b in load(root, "buyers").buyer_id)
+    result = {}
+    for r in requests_of(root, "remove_buyer"):
+        obj = parse_body(r["body"])
+        if obj is None:
+            result[r["request_id"]] = ("rejected", "22P02", 0)
+            continue
+        if "buyer_id" not in obj:
+            result[r["request_id"]] = ("rejected", "42601", 0)
+            continue
+        v = cast_value(text_of(obj["buyer_id"]), "id")
+        if v is BAD:
+            result[r["request_id"]] = ("rejected", "22P02", 0)
+            continue
+        n = 1 if v in buyers else 0
+        buyers.discard(v)
+        result[r["request_id"]] = ("accepted", None, n)
+    return result

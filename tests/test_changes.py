@@ -90,3 +90,28 @@ def test_receive_supply_matches_sequential_model(spark, request, root_name):
     assert not (set(packs.serial) & stock)
     made = packs.made_on.map(lambda d: (d - dt.date(2024, 12, 1)).days)
     assert made.between(-10, 9).all()
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_patch_rows_matches_sequential_model(spark, request, root_name):
+    from pillbox.operators import changes
+
+    root = request.getfixturevalue(root_name)
+    tables = read_tables(spark, root)
+    got = _rows(changes.patch_rows(tables["api_requests"], tables).outcomes)
+    want = models.patch_rows(root)
+    assert {k: (r["status"], r["error_code"], r["rows_changed"]) for k, r in got.items()} == want
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_delete_where_matches_sequential_model(spark, request, root_name):
+    from pillbox.operators import changes
+
+    root = request.getfixturevalue(root_name)
+    tables = read_tables(spark, root)
+    change = changes.delete_where(changes.buyer_delete_conditions(tables["api_requests"]), tables, "buyers")
+    got = _rows(change.outcomes)
+    want = models.delete_buyers(root)
+    assert {k: (r["status"], r["error_code"], r["rows_deleted"]) for k, r in got.items()} == want
+    removed = sum(n for _, _, n in want.values())
+    assert change.tables["buyers"].count() == tables["buyers"].count() - removed
