@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app: str = "pillbox", shuffle_parti
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and "spark.driver.memory" not in conf:
+        # In local mode the driver is the only executor.
+        builder = builder.config("spark.driver.memory", "16g")
     for k, v in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(k, v)
     if shuffle_partitions:

@@ -119,22 +119,23 @@ def decode(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
     `f` (typed value, null when absent, null or unreadable), `f__present`
     (the key is in the object) and `f__ok` (the value is absent, null or
     parses).  `fields_ok` is true when the body and every field are readable.
+    All columns are built in one projection over one parse of each body.
     """
     struct_type = ", ".join(f"`{name}`: string" for name in fields)
-    df = requests.withColumn("body_ok", F.coalesce(is_json_object(F.col("body")), F.lit(False)))
-    df = df.withColumn("_keys", F.when(F.col("body_ok"), F.json_object_keys("body")))
-    df = df.withColumn("_raw", F.when(F.col("body_ok"), F.from_json("body", f"struct<{struct_type}>")))
-    all_ok = F.col("body_ok")
+    body_ok = F.coalesce(is_json_object(F.col("body")), F.lit(False))
+    parsed = requests.select(
+        *requests.columns, body_ok.alias("body_ok"),
+        F.when(body_ok, F.json_object_keys("body")).alias("_keys"),
+        F.when(body_ok, F.from_json("body", f"struct<{struct_type}>")).alias("_raw"))
     out_cols = []
+    all_ok = F.col("body_ok")
     for name, kind in fields.items():
-        raw = F.col("_raw").getField(name)
-        value, ok = _typed(raw, kind)
+        value, ok = _typed(F.col("_raw").getField(name), kind)
         present = F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
         ok = F.col("body_ok") & F.coalesce(ok, F.lit(False))
         out_cols += [value.alias(name), present.alias(f"{name}__present"), ok.alias(f"{name}__ok")]
-        all_ok = all_ok & F.col(f"{name}__ok")
-    df = df.select(*requests.columns, "body_ok", *out_cols)
-    return df.withColumn("fields_ok", all_ok)
+        all_ok = all_ok & ok
+    return parsed.select(*requests.columns, "body_ok", *out_cols, all_ok.alias("fields_ok"))
 
 
 def read_kind(requests: DataFrame, kind: str, fields: dict[str, str]) -> DataFrame:
