@@ -267,3 +267,10 @@ def close_shifts(requests: DataFrame, tables: Tables) -> Change:
         "shift_id", "staff_id", "started_at",
         F.when(F.col("_new_end").isNotNull(), F.col("_new_end")).otherwise(F.col("ended_at")).alias("ended_at"))
     return Change(outcomes, tables={"shifts": new_shifts})
+
+
+def shift_end_times(durations: DataFrame) -> DataFrame:
+    """(shift_id, started, elapsed_text, ended): the start plus the elapsed
+    'DD:HH:MM:SS' text as plain durations; null when the text is malformed."""
+    return durations.select("shift_id", "started", "elapsed_text",
+                            add_elapsed(F.col("started"), F.col("elapsed_text")).alias("ended"))
