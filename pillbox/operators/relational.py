@@ -102,21 +102,17 @@ def sort_positions(df: DataFrame, column: str, ties: list[str], out: str = "sort
 
 def first_per_key(df: DataFrame, key: str, order: str, columns: list[str] | None = None,
                   count_as: str | None = None) -> DataFrame:
-    """One row per key: the one with the lowest `order` value.
+    """One row per key: the one with the lowest `order` value (a unique id).
 
-    Implemented as a min over a struct led by the order column, which is a
-    partial (map-side) aggregate, so a key holding many rows never lands in
-    one task whole.
+    Each column is taken with `min_by(column, order)`: a partial (map-side)
+    hash aggregate, so a key holding many rows never lands in one task whole
+    and no sort is needed.
     """
-    columns = columns or [c for c in df.columns if c not in (key, order)]
-    aggs = [F.min(F.struct(order, *columns)).alias("_first")]
+    columns = columns if columns is not None else [c for c in df.columns if c not in (key, order)]
+    aggs = [F.min(order).alias(order)] + [F.min_by(c, order).alias(c) for c in columns]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [key] + [F.col("_first").getField(c).alias(c) for c in [order, *columns]]
-    if count_as:
-        cols.append(count_as)
-    return out.select(*cols)
+    return df.groupBy(key).agg(*aggs)
 
 
 def first_delivery_per_pack(deliveries: DataFrame) -> DataFrame:
