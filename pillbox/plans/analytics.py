@@ -194,18 +194,21 @@ def shift_summary(tables: Tables) -> DataFrame:
                      F.coalesce("till", F.lit(0)).cast("bigint").alias("till_revenue"))
 
 
-def weekly_demand(tables: Tables) -> DataFrame:
-    """Packs sold per product and week (weeks start on Monday), zero weeks filled in
-    between a product's first sold week and the last week of the history."""
+def weekly_demand(tables: Tables) -> tuple[DataFrame, dt.date | None]:
+    """Packs sold per product and week (weeks start on Monday), zero weeks
+    filled in between a product's first sold week and the last week of the
+    history; also returns that last week."""
     lines = sold_lines(tables).withColumn("week_start", F.date_trunc("week", "sold_at").cast("date"))
     weekly = lines.groupBy("product_id", "week_start").agg(F.count(F.lit(1)).alias("packs"))
-    last_week = weekly.agg(F.max("week_start").alias("last_week"))
-    span = weekly.groupBy("product_id").agg(F.min("week_start").alias("first_week")).join(
-        F.broadcast(last_week), how="inner")
-    grid = span.select("product_id", F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS")))
+    last_week = weekly.agg(F.max("week_start")).first()[0]
+    if last_week is None:
+        return weekly, None
+    span = weekly.groupBy("product_id").agg(F.min("week_start").alias("first_week"))
+    grid = span.select("product_id", F.explode(F.sequence("first_week", F.lit(last_week), F.expr("INTERVAL 7 DAYS")))
                        .alias("week_start"))
-    return grid.join(weekly, ["product_id", "week_start"], "left").select(
+    series = grid.join(weekly, ["product_id", "week_start"], "left").select(
         "product_id", "week_start", F.coalesce("packs", F.lit(0)).cast("bigint").alias("packs"))
+    return series, last_week
 
 
 def demand_forecast(tables: Tables, alpha: float = 0.3, horizon_weeks: int = 4) -> DataFrame:
@@ -221,22 +224,24 @@ def demand_forecast(tables: Tables, alpha: float = 0.3, horizon_weeks: int = 4)
     The series is one row per product and week, bounded by the catalogue size
     times the number of weeks, and the smoothing is one aggregate per product.
     """
-    w = weekly_demand(tables)
-    last = w.agg(F.max("week_start").alias("last_week"))
-    w = w.join(F.broadcast(last), how="inner").withColumn(
-        "age", (F.datediff("last_week", "week_start") / 7).cast("int"))
+    w, last_week = weekly_demand(tables)
+    if last_week is None:
+        return tables.spark.createDataFrame(
+            [], "product_id bigint, week_start date, weeks_ahead int, forecast_packs double, recent_mean double, "
+                "weeks_observed bigint")
+    w = w.withColumn("age", (F.datediff(F.lit(last_week), "week_start") / 7).cast("int"))
     span = w.groupBy("product_id").agg(F.max("age").alias("oldest"))
     w = w.join(span, "product_id")
     weight = F.when(F.col("age") == F.col("oldest"), F.pow(F.lit(1 - alpha), F.col("age"))).otherwise(
         F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("age")))
-    per_product = w.groupBy("product_id", "last_week").agg(
+    per_product = w.groupBy("product_id").agg(
         F.sum(weight * F.col("packs")).alias("level"),
         F.avg(F.when(F.col("age") < 4, F.col("packs"))).alias("recent_mean"),
         F.count(F.lit(1)).alias("weeks_observed"))
     ahead = per_product.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("weeks_ahead"))
     return ahead.select(
         "product_id",
-        F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_start"),
+        F.date_add(F.lit(last_week), F.col("weeks_ahead") * 7).alias("week_start"),
         F.col("weeks_ahead").cast("int").alias("weeks_ahead"),
         F.col("level").cast("double").alias("forecast_packs"),
         F.col("recent_mean").cast("double").alias("recent_mean"),
