@@ -141,7 +141,7 @@ def lookup_expand(df: DataFrame, dim: DataFrame, key: str, dim_order: str, colum
     """
     one = first_per_key(dim.where(F.col(key).isNotNull()), key, dim_order,
                         [c for c in columns if c != dim_order])
-    return df.join(one.select(key, *columns), key, "left")
+    return left_join_keyed(df, one.select(key, *columns), key)
 
 
 def join_filter(left: DataFrame, right: DataFrame, join_column: str, filter_column: str, value) -> DataFrame:
@@ -151,3 +151,18 @@ def join_filter(left: DataFrame, right: DataFrame, join_column: str, filter_colu
     value matches nothing."""
     matches = right.where(F.col(filter_column) == F.lit(value)).select(join_column)
     return left.join(matches, join_column, "inner").select(*left.columns)
+
+
+def left_join_keyed(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """`df` left-joined to `dim` on `key`, with rows whose key is null kept
+    out of the join.
+
+    A null key never matches, but in a shuffled join every null lands in the
+    same task; anonymous receipts are about a third of all receipts, so they
+    bypass the join and get null dim columns instead.
+    """
+    extra = [c for c in dim.columns if c != key]
+    keyed = df.where(F.col(key).isNotNull()).join(dim, key, "left")
+    unkeyed = df.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
+    return keyed.unionByName(unkeyed)

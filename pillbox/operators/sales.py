@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import TOTAL, Tables
 from ..functions.money import apply_discount, round_half_up
-from .relational import buyer_per_person, pack_prices
+from .relational import buyer_per_person, left_join_keyed, pack_prices
 
 GROSS = "decimal(24,2)"
 
@@ -35,7 +35,7 @@ def sale_totals(tables: Tables) -> DataFrame:
                    .join(delivered_value_per_pack(tables["deliveries"]), "pack_id", "inner")
                    .groupBy("receipt_id").agg(F.sum("pack_value").alias("gross")))
     buyer = buyer_per_person(tables["buyers"]).select("person_id", "discount_pct")
-    df = receipts.join(per_receipt, "receipt_id", "left").join(buyer, "person_id", "left")
+    df = left_join_keyed(receipts.join(per_receipt, "receipt_id", "left"), buyer, "person_id")
     total = F.when(F.col("person_id").isNull(), F.col("gross").cast(TOTAL)).otherwise(
         apply_discount(F.col("gross"), F.col("discount_pct")))
     return df.select(
@@ -84,8 +84,7 @@ def receipt_quotes(tables: Tables) -> DataFrame:
     lines = tables["receipt_lines"].select("receipt_id", "pack_id")
     sums = quote_lists(lines, "receipt_id", tables)
     receipts = tables["receipts"].select("receipt_id", "shift_id", "sold_at", "person_id")
-    df = (receipts.join(sums, "receipt_id", "left")
-          .join(till_discount(tables["buyers"]), "person_id", "left"))
+    df = left_join_keyed(receipts.join(sums, "receipt_id", "left"), till_discount(tables["buyers"]), "person_id")
     pack_sum = F.when(F.col("entries").isNull(), F.lit(0).cast(GROSS)).otherwise(F.col("pack_sum"))
     discount = F.coalesce(F.col("till_discount"), F.lit(0).cast("decimal(7,2)"))
     _, q = quote(pack_sum, discount)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables, read_tables
-from ..operators.relational import filter_period, period_bounds
+from ..operators.relational import filter_period, left_join_keyed, period_bounds
 from ..operators.sales import sale_totals
 
 # The period the registered report jobs cover: the whole history.
@@ -64,8 +64,8 @@ def sales_report(tables: Tables, start, end) -> DataFrame:
           .join(lines, "receipt_id", "inner")
           .join(packs, "pack_id", "inner")
           .join(products, "product_id", "inner")
-          .join(totals, "receipt_id", "left")
-          .join(persons, "person_id", "left"))
+          .join(totals, "receipt_id", "left"))
+    df = left_join_keyed(df, persons, "person_id")
 
     def name(c: str):
         return F.coalesce(F.col(c), F.lit("-")).alias(c)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import SPECS, Tables, read_tables
+from ..operators.relational import left_join_keyed
 from ..operators.sales import GROSS, quote, quote_lists, till_discount
 from ..session import new_run_dir
 from .monitor import _overwrite, latest
@@ -22,7 +23,7 @@ from .sources import read_stream
 def quoted_receipts(receipts: DataFrame, tables: Tables) -> DataFrame:
     """Receipts (static or streaming) with the till's quote, priced from static tables."""
     sums = quote_lists(tables["receipt_lines"].select("receipt_id", "pack_id"), "receipt_id", tables)
-    df = receipts.join(sums, "receipt_id", "left").join(till_discount(tables["buyers"]), "person_id", "left")
+    df = left_join_keyed(receipts.join(sums, "receipt_id", "left"), till_discount(tables["buyers"]), "person_id")
     pack_sum = F.when(F.col("entries").isNull(), F.lit(0).cast(GROSS)).otherwise(F.col("pack_sum"))
     _, q = quote(pack_sum, F.coalesce(F.col("till_discount"), F.lit(0).cast("decimal(7,2)")))
     return df.select("receipt_id", "shift_id", "sold_at", q.alias("quote"))
