@@ -123,10 +123,25 @@ def check_foreign_keys(tables: Tables, names=STORED_TABLES) -> DataFrame:
 AUDIT_COLUMNS = ["table_name", "row_key", "rule", "column_name", "error_code"]
 
 
+def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Not-null and value-domain violations of a table in one pass over it."""
+    found = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
+                                                F.lit(NOT_NULL).alias("error_code"))) for c in spec.required]
+    found += [F.when(F.coalesce(pred, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                                                           F.lit(CHECK).alias("error_code")))
+              for rule, col, pred in value_rules(spec)]
+    return df.select(F.col(spec.key).alias("row_key"), F.explode(F.array_compact(F.array(*found))).alias("v")).select(
+        F.lit(spec.name).alias("table_name"), "row_key", "v.rule", "v.column_name", "v.error_code")
+
+
 def integrity_audit(tables: Tables, names=STORED_TABLES) -> DataFrame:
-    """Every violation of every rule over the stored tables, in the common columns."""
-    parts = [check_not_null(tables, names), check_values(tables, names), check_unique(tables, names),
-             check_foreign_keys(tables, names)]
+    """Every violation of every rule over the stored tables, in the common columns.
+
+    Row-local rules (not null, value domains) share one pass per table;
+    uniqueness and foreign keys need their own aggregations and anti joins.
+    """
+    parts = [row_violations(tables[n], SPECS[n]) for n in names]
+    parts += [check_unique(tables, names), check_foreign_keys(tables, names)]
     return _union([p.select(*AUDIT_COLUMNS) for p in parts if p is not None])
 
 

@@ -16,7 +16,7 @@ from ..catalog import SPECS, Tables, read_tables
 from ..operators.relational import left_join_keyed
 from ..operators.sales import GROSS, quote, quote_lists, till_discount
 from ..session import new_run_dir
-from .monitor import _overwrite, latest
+from .monitor import latest, overwrite_each_batch
 from .sources import read_stream
 
 
@@ -39,7 +39,7 @@ def start_shift_revenue(receipts: DataFrame, tables: Tables, out_dir: str, trigg
     agg = shift_revenue(quoted_receipts(receipts, tables))
     return (agg.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{out_dir}/checkpoints/revenue")
-            .foreachBatch(_overwrite(f"{out_dir}/revenue")).trigger(**(trigger or {"availableNow": True})).start())
+            .foreachBatch(overwrite_each_batch(f"{out_dir}/revenue")).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_shift_revenue(spark: SparkSession, receipts_path: str, tables: Tables, out_dir: str) -> DataFrame:
