@@ -248,6 +248,30 @@ def demand_forecast(tables: Tables, alpha: float = 0.3, horizon_weeks: int = 4)
         F.col("weeks_observed").cast("bigint").alias("weeks_observed"))
 
 
+def stock_movements(tables: Tables) -> DataFrame:
+    """Packs received and sold per product and calendar day, and the net change.
+
+    A delivery counts on its delivered_on day for its pack's product; a
+    receipt line counts on its receipt's sale day.  Lines and deliveries of
+    unknown packs or receipts are left out.  Both sides are aggregated to one
+    row per (product, day) before they meet.
+    """
+    packs = tables["packs"].select("pack_id", "product_id")
+    received = (tables["deliveries"].select("pack_id", F.col("delivered_on").alias("day"))
+                .join(packs, "pack_id", "inner").groupBy("product_id", "day")
+                .agg(F.count(F.lit(1)).alias("received")))
+    sold = (sold_lines(tables).groupBy("product_id", F.to_date("sold_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sold")))
+    df = received.join(sold, ["product_id", "day"], "full_outer")
+    r, s_ = F.coalesce(F.col("received"), F.lit(0)), F.coalesce(F.col("sold"), F.lit(0))
+    return df.select("product_id", "day", r.cast("bigint").alias("received"), s_.cast("bigint").alias("sold"),
+                     (r - s_).cast("bigint").alias("net_change"))
+
+
+def stock_movements_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_movements(read_tables(spark, root))
+
+
 def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_revenue(read_tables(spark, root))
 
@@ -463,3 +487,15 @@ SELECT receipt_id, shift_id, sold_at, quote,
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_revenue
 FROM q
 """
+
+STOCK_MOVEMENTS_SQL = """
+WITH r AS (SELECT k.product_id, d.delivered_on AS day, count(*) AS received
+           FROM deliveries d JOIN packs k ON k.pack_id = d.pack_id GROUP BY 1, 2),
+s AS (SELECT k.product_id, CAST(rc.sold_at AS DATE) AS day, count(*) AS sold
+      FROM receipt_lines l JOIN receipts rc ON rc.receipt_id = l.receipt_id JOIN packs k ON k.pack_id = l.pack_id
+      GROUP BY 1, 2)
+SELECT coalesce(r.product_id, s.product_id) AS product_id, coalesce(r.day, s.day) AS day,
+       CAST(coalesce(r.received, 0) AS BIGINT) AS received, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold,
+       CAST(coalesce(r.received, 0) - coalesce(s.sold, 0) AS BIGINT) AS net_change
+FROM r FULL OUTER JOIN s ON r.product_id = s.product_id AND r.day = s.day
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import SPECS, Tables, read_tables
+from ..lineage import reliable_checkpoint
 from ..operators.relational import left_join_keyed
 from ..operators.sales import GROSS, quote, quote_lists, till_discount
 from ..session import new_run_dir
@@ -20,10 +21,19 @@ from .monitor import latest, overwrite_each_batch
 from .sources import read_stream
 
 
-def quoted_receipts(receipts: DataFrame, tables: Tables) -> DataFrame:
-    """Receipts (static or streaming) with the till's quote, priced from static tables."""
+def static_pricing(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """(per-receipt pack sums, per-person till discounts), materialised once.
+
+    Both come from static tables; checkpointing them before the stream starts
+    keeps each micro-batch to two joins instead of re-aggregating every line.
+    """
     sums = quote_lists(tables["receipt_lines"].select("receipt_id", "pack_id"), "receipt_id", tables)
-    df = left_join_keyed(receipts.join(sums, "receipt_id", "left"), till_discount(tables["buyers"]), "person_id")
+    return reliable_checkpoint(sums), reliable_checkpoint(till_discount(tables["buyers"]))
+
+
+def quoted_receipts(receipts: DataFrame, sums: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Receipts (static or streaming) with the till's quote."""
+    df = left_join_keyed(receipts.join(sums, "receipt_id", "left"), discounts, "person_id")
     pack_sum = F.when(F.col("entries").isNull(), F.lit(0).cast(GROSS)).otherwise(F.col("pack_sum"))
     _, q = quote(pack_sum, F.coalesce(F.col("till_discount"), F.lit(0).cast("decimal(7,2)")))
     return df.select("receipt_id", "shift_id", "sold_at", q.alias("quote"))
@@ -36,7 +46,7 @@ def shift_revenue(quoted: DataFrame) -> DataFrame:
 
 
 def start_shift_revenue(receipts: DataFrame, tables: Tables, out_dir: str, trigger: dict | None = None):
-    agg = shift_revenue(quoted_receipts(receipts, tables))
+    agg = shift_revenue(quoted_receipts(receipts, *static_pricing(tables)))
     return (agg.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{out_dir}/checkpoints/revenue")
             .foreachBatch(overwrite_each_batch(f"{out_dir}/revenue")).trigger(**(trigger or {"availableNow": True})).start())

@@ -399,3 +399,29 @@ def test_shift_changes_match_models(spark, request, root_name):
         start = starts.get(vals["shift_id"])
         end = None if start is None else start + dt.timedelta(days=d, hours=h, minutes=mi, seconds=s)
         assert closed[r["request_id"]] == ("accepted", None, end)
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_supplier_fill_rate(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    judged = models.receive_supply(root)
+    offers = models.load(root, "offers").set_index("offer_id").supplier_name.to_dict()
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for r in models.requests_of(root, "supply"):
+        obj = models.parse_body(r["body"])
+        vals, ok = models.decode(obj, {"offer_id": "id", "quantity": "int"})
+        offer = vals.get("offer_id") if vals else None
+        if offer is models.BAD or offer not in offers:
+            continue
+        status, code, added = judged[r["request_id"]]
+        w = want[offers[offer]]
+        q = vals.get("quantity")
+        w[0] += 1
+        w[1] += code is None
+        w[2] += code is not None
+        w[3] += code == "P7772"
+        w[4] += q if isinstance(q, int) and q > 0 else 0
+        w[5] += added
+    got = {r.supplier_name: [r.orders, r.accepted, r.refused, r.over_limit, r.packs_asked, r.packs_added]
+           for r in till.supplier_fill_rate_job(spark, root).collect()}
+    assert got == dict(want)
