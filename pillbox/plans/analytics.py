@@ -341,7 +341,7 @@ def first_delivery_per_pack_job(spark: SparkSession, root: str) -> DataFrame:
         "pack_id", "delivery_id", "offer_id", "retail_price", "delivered_on", "markup_pct", "deliveries")
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# The same results written as SQL for DuckDB over the stored tables; the tests compare them.
 _TOTALS = """
 WITH pv AS (SELECT pack_id, sum(retail_price) AS v FROM deliveries GROUP BY pack_id),
 g AS (SELECT l.receipt_id, sum(pv.v) AS gross FROM receipt_lines l JOIN pv USING (pack_id) GROUP BY l.receipt_id),

@@ -181,7 +181,7 @@ def late_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return late_requests(read_tables(spark, root))
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# The same results written as SQL for DuckDB over the stored tables; the tests compare them.
 EXPIRED_PACK_SALES_SQL = """
 SELECT l.line_id, l.receipt_id, l.pack_id, r.sold_at, k.expires_on,
        CAST(CAST(r.sold_at AS DATE) - k.expires_on AS INTEGER) AS days_past

@@ -140,7 +140,7 @@ def parse_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return rq.parse_sale_requests(read_tables(spark, root)["api_requests"])
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# The same results written as SQL for DuckDB over the stored tables; the tests compare them.
 SCAN_TABLE_SQL = "SELECT * FROM offers"
 
 FILTER_BY_ATTRIBUTES_SQL = "SELECT * FROM packs WHERE in_stock = true AND product_id = 1"

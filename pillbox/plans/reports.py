@@ -126,7 +126,7 @@ def sales_report_total_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_report_total(read_tables(spark, root), *FULL_HISTORY)
 
 
-# Reference SQL (DuckDB) over the stored tables, for the whole-history period.
+# The same results written as SQL for DuckDB over the stored tables (whole-history period); the tests compare them.
 SUPPLY_REPORT_SQL = """
 SELECT d.offer_id, o.supplier_name, o.wholesale_price, p.name, p.manufacturer,
        count(*) AS deliveries, CAST(o.wholesale_price * count(*) AS DECIMAL(38,2)) AS spend
