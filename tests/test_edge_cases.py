@@ -250,3 +250,16 @@ def test_patches_keep_absent_fields_and_set_nulls(spark):
     persons = outcomes(change.tables["persons"], "person_id")
     assert persons[2].middle_name == "Olegovich" and persons[2].first_name == "Oleg"
     assert outcomes(change.tables["buyers"], "buyer_id")[1].discount_pct is None
+
+
+def test_report_export_has_labels_and_a_total_row(spark, tmp_path):
+    dels = [delivery(1, 1, "145.20"), delivery(2, 2, "145.20", offer=4)]
+    t = make_tables(spark, **base(packs=[pack(1, "aaaaaAA"), pack(2, "bbbbbBB", product=2)], deliveries=dels))
+    report = reports.supply_report(t, "2024-05-01", "2024-06-30")
+    out = str(tmp_path / "supply")
+    reports.export_report(report, {"offer_id": "Offer", "supplier_name": "Supplier", "spend": "Spend"}, out,
+                          total_column="spend")
+    rows = spark.read.option("header", True).csv(out).collect()
+    assert [r["Offer"] for r in rows][-1] == "Total"
+    assert rows[-1]["Spend"] == "155.30"
+    assert sorted(r["Offer"] for r in rows[:-1]) == ["10", "4"]
