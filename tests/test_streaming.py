@@ -117,3 +117,21 @@ def test_request_monitor_resumes_and_counts_each_row_once(spark, sf001):
     got = monitor.run_request_monitor(spark, log_dir, out)
     ok, msg = compare(got, REQUEST_OUTCOMES_SQL, sf001)
     assert ok, msg
+
+
+def test_replayed_sale_batch_is_posted_once(spark, sf001):
+    tables = read_tables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="sales-replay-")
+    batch = tables["api_requests"].where("kind = 'sale'").dropDuplicates(["request_id"])
+    posting.post_batch(batch, 0, tables, work)
+    first = posting.posted_outcomes(spark, work).count()
+    # A replay of the same batch id (as after a failure between commit and checkpoint) changes nothing.
+    posting.post_batch(batch, 0, tables, work)
+    assert posting.posted_outcomes(spark, work).count() == first
+    assert len(posting.committed_batches(spark, work)) == 1
+    # A batch folder left without its marker (a crash mid-write) is ignored and the batch is redone.
+    os.makedirs(os.path.join(work, "batches", "batch=1.deadbeef", "outcomes"))
+    later = tables["api_requests"].where("kind = 'sale'").limit(0)
+    posting.post_batch(later, 1, tables, work)
+    assert len(posting.committed_batches(spark, work)) == 2
+    assert posting.posted_outcomes(spark, work).count() == first
