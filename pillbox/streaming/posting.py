@@ -11,7 +11,8 @@ Each batch writes into its own folder named by the batch id and finishes
 with a completion marker.  A replayed batch whose marker exists is skipped,
 and a batch without one is written again from scratch into a fresh folder
 named by batch id and attempt, so a batch is posted exactly once.  Receipt
-and line ids continue above the highest id issued so far.
+and line ids continue above the highest id issued so far, which each batch
+stores with its outputs so the next batch need not scan earlier ones.
 """
 
 from __future__ import annotations
@@ -56,10 +57,7 @@ def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str) ->
         return
     folder = f"{out_dir}/batches/batch={batch_id}.{uuid.uuid4().hex[:8]}"
     sold = _read_all(spark, done, "sold_packs", "pack_id bigint")
-    receipts = _read_all(spark, done, "receipts", "receipt_id bigint")
-    lines = _read_all(spark, done, "receipt_lines", "line_id bigint")
-    top_receipt = max(_max(tables["receipts"], "receipt_id"), _max(receipts, "receipt_id"))
-    top_line = max(_max(tables["receipt_lines"], "line_id"), _max(lines, "line_id"))
+    top_receipt, top_line = last_marks(spark, done, tables)
     current = tables.replaced(packs=apply_sold(tables["packs"], sold))
     batch = batch.persist()
     result = post_sales(batch, current, arrival_order=True, receipt_high_water=top_receipt,
@@ -68,10 +66,26 @@ def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str) ->
     result.receipts.write.parquet(f"{folder}/receipts")
     result.receipt_lines.write.parquet(f"{folder}/receipt_lines")
     result.sold_packs.write.parquet(f"{folder}/sold_packs")
+    new_receipt = _max(spark.read.parquet(f"{folder}/receipts"), "receipt_id")
+    new_line = _max(spark.read.parquet(f"{folder}/receipt_lines"), "line_id")
+    spark.createDataFrame([(batch_id, max(top_receipt, new_receipt), max(top_line, new_line))], MARKS_SCHEMA) \
+        .coalesce(1).write.parquet(f"{folder}/marks")
     spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(f"{folder}/{MARKER}")
     batch.unpersist()
 
 
+MARKS_SCHEMA = "batch_id bigint, receipt_high bigint, line_high bigint"
+
+
+def last_marks(spark: SparkSession, done: list[str], tables: Tables) -> tuple[int, int]:
+    """The highest receipt and line ids issued so far: from the latest
+    committed batch's marks, or from the stored tables before the first."""
+    if done:
+        marks = _read_all(spark, done, "marks", MARKS_SCHEMA).orderBy(F.desc("batch_id")).first()
+        return int(marks["receipt_high"]), int(marks["line_high"])
+    return _max(tables["receipts"], "receipt_id"), _max(tables["receipt_lines"], "line_id")
+
+
 def _max(df: DataFrame, key: str) -> int:
     v = df.agg(F.max(key)).first()[0]
     return int(v) if v is not None else 0
