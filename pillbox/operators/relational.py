@@ -166,3 +166,16 @@ def left_join_keyed(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     unkeyed = df.where(F.col(key).isNull()).select(
         "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
     return keyed.unionByName(unkeyed)
+
+
+def project_columns(df: DataFrame, columns: list[str] | dict[str, str], hide: tuple[str, ...] = ()) -> DataFrame:
+    """Pick, order and rename columns for a list; hidden columns are dropped.
+
+    `columns` is a list of names in display order, or a mapping from name to
+    display label in display order.  Unknown names fail at once.
+    """
+    labels = columns if isinstance(columns, dict) else {c: c for c in columns}
+    missing = [c for c in labels if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns {missing}")
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items() if c not in hide])

@@ -263,3 +263,13 @@ def test_report_export_has_labels_and_a_total_row(spark, tmp_path):
     assert [r["Offer"] for r in rows][-1] == "Total"
     assert rows[-1]["Spend"] == "155.30"
     assert sorted(r["Offer"] for r in rows[:-1]) == ["10", "4"]
+
+
+def test_project_columns_picks_orders_renames_and_hides(spark):
+    t = make_tables(spark, **base())
+    df = relational.project_columns(t["staff"], {"staff_id": "Id", "personal_code": "Code", "title_id": "Title"},
+                                    hide=("personal_code",))
+    assert df.columns == ["Id", "Title"]
+    assert relational.project_columns(t["products"], ["name", "product_id"]).columns == ["name", "product_id"]
+    with pytest.raises(ValueError):
+        relational.project_columns(t["products"], ["colour"])
