@@ -154,18 +154,17 @@ def join_filter(left: DataFrame, right: DataFrame, join_column: str, filter_colu
 
 
 def left_join_keyed(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """`df` left-joined to `dim` on `key`, with rows whose key is null kept
-    out of the join.
+    """`df` left-joined to `dim` on `key`, with null keys spread out.
 
     A null key never matches, but in a shuffled join every null lands in the
-    same task; anonymous receipts are about a third of all receipts, so they
-    bypass the join and get null dim columns instead.
+    same task, and anonymous receipts are about a third of all receipts.  Null
+    keys are replaced, for the join only, by distinct negative numbers drawn
+    from a hash of the row; ids are positive, so these match nothing and are
+    spread over all tasks.  One pass, no union.
     """
-    extra = [c for c in dim.columns if c != key]
-    keyed = df.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unkeyed = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
-    return keyed.unionByName(unkeyed)
+    spread = F.lit(-1).cast("bigint") - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 30))
+    keyed = df.withColumn("_join_key", F.coalesce(F.col(key), spread))
+    return keyed.join(dim.withColumnRenamed(key, "_join_key"), "_join_key", "left").drop("_join_key")
 
 
 def project_columns(df: DataFrame, columns: list[str] | dict[str, str], hide: tuple[str, ...] = ()) -> DataFrame:
