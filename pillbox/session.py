@@ -48,8 +48,8 @@ def build_session(master: str | None = None, app: str = "pillbox", shuffle_parti
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    Only when the setting is absent (a local run or a test) is a private
-    folder created and registered.
+    Only when the setting is absent in local mode (a local run or a test) is
+    a private folder created and registered; on a cluster it is required.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor shares")
     local = tempfile.mkdtemp(prefix="pillbox-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
