@@ -273,3 +273,16 @@ def test_project_columns_picks_orders_renames_and_hides(spark):
     assert relational.project_columns(t["products"], ["name", "product_id"]).columns == ["name", "product_id"]
     with pytest.raises(ValueError):
         relational.project_columns(t["products"], ["colour"])
+
+
+def test_patch_may_take_a_value_another_row_gave_up(spark):
+    reqs = [("patch", {"table": "products", "key": "1", "changes": {"name": "Zelmora"}}),
+            ("patch", {"table": "products", "key": "2", "changes": {"name": "Calmaxol", "dosage": "500 mg"}}),
+            ("patch", {"table": "products", "key": "1", "changes": {"name": "Calmaxol"}}),
+            ("patch", {"table": "products", "key": "1", "changes": {"name": "Nivarin"}}),
+            ("patch", {"table": "products", "key": "2", "changes": {"dosage": "10 mg"}}),
+            ("patch", {"table": "products", "key": "1", "changes": {"name": "Calmaxol", "dosage": "500 mg"}})]
+    t = make_tables(spark, **base(api_requests=reqs))
+    got = outcomes(changes.patch_rows(t["api_requests"], t).outcomes)
+    # 1 frees (Calmaxol, Acme Labs, 500 mg); 2 takes it; 3 clashes with 2; 4 renames 1; 5 frees it again; 6 takes it.
+    assert [got[i].error_code for i in range(1, 7)] == [None, None, "23505", None, None, None]
