@@ -272,6 +272,31 @@ def stock_movements_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_movements(read_tables(spark, root))
 
 
+def stock_turnover(tables: Tables) -> DataFrame:
+    """Per product and month: packs received and sold, packs on hand at the
+    month's end (everything received minus everything sold since the history
+    began), and days of stock at that month's daily sales rate (null when
+    nothing sold that month).
+
+    Movements are aggregated to one row per (product, month) first; the
+    running on-hand count is a window per product over its months, bounded by
+    the length of the history.
+    """
+    moves = stock_movements(tables).groupBy("product_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.sum("received").cast("bigint").alias("received"), F.sum("sold").cast("bigint").alias("sold"))
+    running = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    on_hand = F.sum(F.col("received") - F.col("sold")).over(running).cast("bigint")
+    days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
+    df = moves.withColumn("on_hand_end", on_hand)
+    rate = F.col("sold") / days
+    return df.select("product_id", "month", "received", "sold", "on_hand_end",
+                     F.when(F.col("sold") > 0, F.col("on_hand_end") / rate).cast("double").alias("days_of_stock"))
+
+
+def stock_turnover_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_turnover(read_tables(spark, root))
+
+
 def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_revenue(read_tables(spark, root))
 
@@ -499,3 +524,16 @@ SELECT coalesce(r.product_id, s.product_id) AS product_id, coalesce(r.day, s.day
        CAST(coalesce(r.received, 0) - coalesce(s.sold, 0) AS BIGINT) AS net_change
 FROM r FULL OUTER JOIN s ON r.product_id = s.product_id AND r.day = s.day
 """
+
+STOCK_TURNOVER_SQL = """
+WITH moves AS (""" + STOCK_MOVEMENTS_SQL + """),
+m AS (SELECT product_id, strftime(day, '%Y-%m') AS month, CAST(sum(received) AS BIGINT) AS received,
+             CAST(sum(sold) AS BIGINT) AS sold
+      FROM moves GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(received - sold) OVER (PARTITION BY product_id ORDER BY month
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS on_hand_end FROM m)
+SELECT product_id, month, received, sold, on_hand_end,
+       CASE WHEN sold > 0 THEN on_hand_end / (sold / CAST(day(last_day(CAST(month || '-01' AS DATE))) AS DOUBLE)) END
+         AS days_of_stock
+FROM r
+"""
