@@ -12,12 +12,15 @@ with a completion marker.  A replayed batch whose marker exists is skipped,
 and a batch without one is written again from scratch into a fresh folder
 named by batch id and attempt, so a batch is posted exactly once.  Receipt
 and line ids continue above the highest id issued so far, which each batch
-stores with its outputs so the next batch need not scan earlier ones.
+stores with its outputs so the next batch need not scan earlier ones; every
+few batches the packs sold so far are folded into one compacted folder, so a
+batch reads the latest compaction and the few batches after it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +52,53 @@ def _read_all(spark: SparkSession, folders: list[str], name: str, schema: str) -
 OUTCOME_SCHEMA = "request_id bigint, status string, error_code string, receipt_id bigint, total decimal(24,6)"
 
 
-def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str) -> None:
-    """Post one micro-batch idempotently."""
+COMPACT_EVERY = 20
+
+
+def batch_number(folder: str) -> int:
+    return int(re.search(r"batch=([0-9]+)\.", os.path.basename(folder)).group(1))
+
+
+def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest committed compaction, if any."""
+    try:
+        marks = spark.read.text(f"{out_dir}/compacted/*/{MARKER}").select(F.col("value")).collect()
+    except Exception:
+        return None
+    found = [(int(m["value"].split("\t")[0]), m["value"].split("\t")[1]) for m in marks]
+    return max(found) if found else None
+
+
+def sold_so_far(spark: SparkSession, out_dir: str, done: list[str]) -> DataFrame:
+    """Packs sold by committed batches: the newest compaction plus the batches after it."""
+    compaction = latest_compaction(spark, out_dir)
+    upto = compaction[0] if compaction else -1
+    later = [d for d in done if batch_number(d) > upto]
+    sold = _read_all(spark, later, "sold_packs", "pack_id bigint")
+    if compaction:
+        sold = spark.read.schema("pack_id bigint").parquet(compaction[1]).unionByName(sold)
+    return sold
+
+
+def compact(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Fold the sold packs of every committed batch up to `batch_id` into one folder."""
+    folder = f"{out_dir}/compacted/upto={batch_id}.{uuid.uuid4().hex[:8]}"
+    done = [d for d in committed_batches(spark, out_dir) if batch_number(d) <= batch_id]
+    sold_so_far(spark, out_dir, done).write.parquet(f"{folder}/sold_packs")
+    spark.createDataFrame([(f"{batch_id}\t{folder}/sold_packs",)], "value string").coalesce(1).write.text(
+        f"{folder}/{MARKER}")
+
+
+def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str,
+               compact_every: int = COMPACT_EVERY) -> None:
+    """Post one micro-batch idempotently; every `compact_every` batches the
+    sold packs so far are folded into one folder."""
     spark = batch.sparkSession
     done = committed_batches(spark, out_dir)
     if any(os.path.basename(d).startswith(f"batch={batch_id}.") for d in done):
         return
     folder = f"{out_dir}/batches/batch={batch_id}.{uuid.uuid4().hex[:8]}"
-    sold = _read_all(spark, done, "sold_packs", "pack_id bigint")
+    sold = sold_so_far(spark, out_dir, done)
     top_receipt, top_line = last_marks(spark, done, tables)
     current = tables.replaced(packs=apply_sold(tables["packs"], sold))
     batch = batch.persist()
@@ -72,6 +114,8 @@ def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str) ->
         .coalesce(1).write.parquet(f"{folder}/marks")
     spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(f"{folder}/{MARKER}")
     batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, out_dir, batch_id)
 
 
 MARKS_SCHEMA = "batch_id bigint, receipt_high bigint, line_high bigint"
@@ -91,11 +135,12 @@ def _max(df: DataFrame, key: str) -> int:
     return int(v) if v is not None else 0
 
 
-def start_sales_stream(log: DataFrame, tables: Tables, out_dir: str, trigger: dict | None = None):
+def start_sales_stream(log: DataFrame, tables: Tables, out_dir: str, trigger: dict | None = None,
+                       compact_every: int = COMPACT_EVERY):
     """Start posting the sale requests of a request-log stream."""
     sales = log.where(F.col("kind") == "sale").dropDuplicates(["request_id"])
     return (sales.writeStream.option("checkpointLocation", f"{out_dir}/checkpoints/sales")
-            .foreachBatch(lambda df, batch_id: post_batch(df, batch_id, tables, out_dir))
+            .foreachBatch(lambda df, batch_id: post_batch(df, batch_id, tables, out_dir, compact_every))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -105,10 +150,10 @@ def posted_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_sales_stream(spark: SparkSession, log_path: str, tables: Tables, out_dir: str,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Post every sale request available now, resuming from the checkpoint."""
     stream = read_stream(spark, log_path, REQUESTS_SCHEMA, max_files=max_files)
-    start_sales_stream(stream, tables, out_dir).awaitTermination()
+    start_sales_stream(stream, tables, out_dir, compact_every=compact_every).awaitTermination()
     return posted_outcomes(spark, out_dir)
 
 

@@ -53,9 +53,10 @@ def test_sales_stream_resumes_and_equals_batch_posting(spark, sf001):
     for i, f in enumerate(files[:2]):
         _arrive(f, log_dir, i)
     out = os.path.join(work, "restarted")
-    first = posting.run_sales_stream(spark, log_dir, tables, out, max_files=1).count()
+    # Compacting after every batch exercises reading through compactions.
+    first = posting.run_sales_stream(spark, log_dir, tables, out, max_files=1, compact_every=1).count()
     _arrive(files[2], log_dir, 2)
-    restarted = posting.run_sales_stream(spark, log_dir, tables, out, max_files=1)
+    restarted = posting.run_sales_stream(spark, log_dir, tables, out, max_files=1, compact_every=1)
     assert first < restarted.count()
 
     expected = batch_posting.post_sales(tables["api_requests"], tables, arrival_order=True).outcomes
