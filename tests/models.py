@@ -460,3 +460,64 @@ def delete_buyers(root: str) -> dict[int, tuple]:
         buyers.discard(v)
         result[r["request_id"]] = ("accepted", None, n)
     return result
+
+
+def insert_rows(root: str) -> dict[int, tuple]:
+    """request_id -> (table_name, status, error_code) for the generic insert
+    of shift-open and new-buyer requests, applied one by one."""
+    staff = set(load(root, "staff").staff_id)
+    persons = load(root, "persons")
+    keys = {(a, b, c, d.date() if hasattr(d, "date") else d, e)
+            for a, b, c, d, e in zip(persons.last_name, persons.first_name, persons.middle_name,
+                                     persons.birth_date, persons.phone)}
+
+    def as_int(t):
+        t = t.strip()
+        return int(t) if re.fullmatch(r"[+-]?[0-9]{1,18}", t) else BAD
+
+    def as_ts(t):
+        try:
+            return dt.datetime.fromisoformat(t.strip())
+        except ValueError:
+            return BAD
+
+    def as_date(t):
+        try:
+            return dt.date.fromisoformat(t.strip())
+        except ValueError:
+            return BAD
+
+    rows = [(r["request_id"], "shifts", r["body"]) for r in requests_of(root, "shift_open")]
+    rows += [(r["request_id"], "persons", r["body"]) for r in requests_of(root, "new_buyer")]
+    result = {}
+    for rid, table, body in sorted(rows):
+        obj = parse_body(body)
+        if table == "shifts":
+            raw = {k: text_of(obj.get(k)) if obj is not None else None for k in ("staff_id", "started_at")}
+            vals = {"staff_id": None if raw["staff_id"] is None else as_int(raw["staff_id"]),
+                    "started_at": None if raw["started_at"] is None else as_ts(raw["started_at"])}
+            if obj is None or any(v is BAD for v in vals.values()):
+                code = "22P02"
+            elif any(v is None for v in vals.values()):
+                code = "23502"
+            elif vals["staff_id"] not in staff:
+                code = "23503"
+            else:
+                code = None
+        else:
+            raw = {k: text_of(obj.get(k)) if obj is not None else None for k in PERSON}
+            vals = dict(raw)
+            vals["birth_date"] = None if raw["birth_date"] is None else as_date(raw["birth_date"])
+            if obj is None or vals["birth_date"] is BAD:
+                code = "22P02"
+            elif any(vals[k] is None for k in PERSON):
+                code = "23502"
+            elif not PHONE_RE.fullmatch(vals["phone"]):
+                code = "23514"
+            elif person_key(vals) in keys:
+                code = "23505"
+            else:
+                code = None
+                keys.add(person_key(vals))
+        result[rid] = (table, "accepted" if code is None else "rejected", code)
+    return result

@@ -115,3 +115,20 @@ def test_delete_where_matches_sequential_model(spark, request, root_name):
     assert {k: (r["status"], r["error_code"], r["rows_deleted"]) for k, r in got.items()} == want
     removed = sum(n for _, _, n in want.values())
     assert change.tables["buyers"].count() == tables["buyers"].count() - removed
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_insert_rows_matches_sequential_model(spark, request, root_name):
+    from pillbox.operators import changes
+
+    root = request.getfixturevalue(root_name)
+    tables = read_tables(spark, root)
+    change = changes.insert_rows(changes.insert_rows_from_requests(tables["api_requests"]), tables)
+    got = _rows(change.outcomes)
+    want = models.insert_rows(root)
+    assert {k: (r["table_name"], r["status"], r["error_code"]) for k, r in got.items()} == want
+    for table, key in (("shifts", "shift_id"), ("persons", "person_id")):
+        new = sorted((k, r["new_id"]) for k, r in got.items() if r["table_name"] == table and r["status"] == "accepted")
+        ids = [i for _, i in new]
+        top = tables[table].agg({key: "max"}).first()[0]
+        assert ids == sorted(ids) and len(set(ids)) == len(ids) and all(i > top for i in ids)
