@@ -521,3 +521,38 @@ def insert_rows(root: str) -> dict[int, tuple]:
                 keys.add(person_key(vals))
         result[rid] = (table, "accepted" if code is None else "rejected", code)
     return result
+
+
+def create_staff(root: str) -> dict[int, tuple]:
+    """request_id -> (status, error_code, title, access_level)."""
+    persons = load(root, "persons")
+    keys = {(a, b, c, d.date() if hasattr(d, "date") else d, e)
+            for a, b, c, d, e in zip(persons.last_name, persons.first_name, persons.middle_name,
+                                     persons.birth_date, persons.phone)}
+    titles = {t: (title, lvl) for t, lvl, title in zip(*[load(root, "job_titles")[c]
+                                                         for c in ("title_id", "access_level", "title")])}
+    fields = {**PERSON, "title_id": "id", "personal_code": "text"}
+    result = {}
+    for r in requests_of(root, "new_staff"):
+        obj = parse_body(r["body"])
+        vals = {k: read(obj, k, kind) for k, kind in fields.items()} if obj is not None else None
+        if vals is None or vals["birth_date"] is BAD:
+            code = "22P02"
+        elif any(vals[k] is None for k in PERSON):
+            code = "23502"
+        elif not PHONE_RE.fullmatch(vals["phone"]):
+            code = "23514"
+        elif person_key(vals) in keys:
+            code = "23505"
+        elif vals["title_id"] is BAD:
+            code = "22P02"
+        elif vals["title_id"] is None or vals["personal_code"] is None:
+            code = "23502"
+        elif vals["title_id"] not in titles:
+            code = "23503"
+        else:
+            code = None
+            keys.add(person_key(vals))
+        title, level = titles[vals["title_id"]] if code is None else (None, None)
+        result[r["request_id"]] = ("accepted" if code is None else "rejected", code, title, level)
+    return result

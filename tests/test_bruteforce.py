@@ -425,3 +425,33 @@ def test_supplier_fill_rate(spark, request, root_name):
     got = {r.supplier_name: [r.orders, r.accepted, r.refused, r.over_limit, r.packs_asked, r.packs_added]
            for r in till.supplier_fill_rate_job(spark, root).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_check_delete_references(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    buyers = models.load(root, "buyers").set_index("buyer_id").person_id.to_dict()
+    persons = set(models.load(root, "persons").person_id)
+    staff = set(models.load(root, "staff").staff_id)
+    cand_persons, cand_staff = set(), set()
+    for r in models.requests_of(root, "remove_buyer"):
+        vals, ok = models.decode(models.parse_body(r["body"]), {"buyer_id": "id"})
+        if ok and vals["buyer_id"] in buyers and models.none(buyers[vals["buyer_id"]]) in persons:
+            cand_persons.add(int(buyers[vals["buyer_id"]]))
+    for r in models.requests_of(root, "remove_staff"):
+        vals, ok = models.decode(models.parse_body(r["body"]), {"staff_id": "id"})
+        if ok and vals["staff_id"] in staff:
+            cand_staff.add(vals["staff_id"])
+    want = {}
+    for child, col in (("buyers", "person_id"), ("staff", "person_id"), ("receipts", "person_id")):
+        counts = models.load(root, child)[col].dropna().astype("int64").value_counts().to_dict()
+        for p in cand_persons:
+            if counts.get(p):
+                want[("persons", p, child)] = counts[p]
+    counts = models.load(root, "shifts").staff_id.value_counts().to_dict()
+    for s in cand_staff:
+        if counts.get(s):
+            want[("staff", s, "shifts")] = counts[s]
+    got = {(r.table_name, r.row_key, r.child_table): r.children
+           for r in audits.check_delete_references_job(spark, root).collect()}
+    assert got == want

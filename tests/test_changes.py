@@ -132,3 +132,15 @@ def test_insert_rows_matches_sequential_model(spark, request, root_name):
         ids = [i for _, i in new]
         top = tables[table].agg({key: "max"}).first()[0]
         assert ids == sorted(ids) and len(set(ids)) == len(ids) and all(i > top for i in ids)
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_create_staff_matches_sequential_model(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    tables = read_tables(spark, root)
+    change = people.create_staff(tables["api_requests"], tables)
+    got = _rows(change.outcomes)
+    want = models.create_staff(root)
+    assert {k: (r["status"], r["error_code"], r["title"], r["access_level"]) for k, r in got.items()} == want
+    accepted = sum(1 for s, *_ in want.values() if s == "accepted")
+    assert change.appends["staff"].count() == change.appends["documents"].count() == accepted
