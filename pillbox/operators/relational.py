@@ -55,8 +55,9 @@ def filter_period(df: DataFrame, column: str, start, end) -> DataFrame:
     exactly midnight.  The bounds are literals and reach the Parquet scan.
     """
     s, e = period_bounds(start, end)
-    lo = F.lit(dt.datetime.combine(s, dt.time())).cast(T.TimestampNTZType())
-    hi = F.lit(dt.datetime.combine(e, dt.time())).cast(T.TimestampNTZType())
+    # Built from text so the session time zone plays no part.
+    lo = F.lit(f"{s.isoformat()} 00:00:00").cast(T.TimestampNTZType())
+    hi = F.lit(f"{e.isoformat()} 00:00:00").cast(T.TimestampNTZType())
     return df.where((F.col(column) >= lo) & (F.col(column) <= hi))
 
 

@@ -30,7 +30,7 @@ def expired_pack_sales(tables: Tables) -> DataFrame:
 
 def stale_open_shifts(tables: Tables, as_of: dt.datetime = AUDIT_MOMENT) -> DataFrame:
     """Open shifts started at least a day before `as_of`, with whole hours open."""
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     s = tables["shifts"].where(F.col("ended_at").isNull()
                                & (F.col("started_at") <= moment - F.expr("INTERVAL 24 HOURS")))
     return s.select("shift_id", "staff_id", "started_at",
