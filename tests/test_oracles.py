@@ -27,3 +27,15 @@ def test_job_equals_reference_sql(spark, request, root_name, module_name, job):
     df = getattr(module, f"{job}_job")(spark, root)
     ok, msg = compare(df, getattr(module, f"{job.upper()}_SQL"), root)
     assert ok, msg
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for module, job in ((lists, "filter_period"), (reports, "sales_report"), (audits, "stale_open_shifts"),
+                            (lists, "format_datetime"), (analytics, "daily_revenue")):
+            ok, msg = compare(getattr(module, f"{job}_job")(spark, sf001), getattr(module, f"{job.upper()}_SQL"), sf001)
+            assert ok, f"{zone} {job}: {msg}"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
