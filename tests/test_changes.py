@@ -144,3 +144,18 @@ def test_create_staff_matches_sequential_model(spark, request, root_name):
     assert {k: (r["status"], r["error_code"], r["title"], r["access_level"]) for k, r in got.items()} == want
     accepted = sum(1 for s, *_ in want.values() if s == "accepted")
     assert change.appends["staff"].count() == change.appends["documents"].count() == accepted
+
+
+def test_assigned_ids_rise_above_buyers_and_store_the_mark(spark, sf001):
+    import glob
+
+    from pillbox.operators.ids import read_high_water
+    from pillbox.plans import changes as change_jobs
+
+    ids = sorted(map(tuple, change_jobs.assign_ids_job(spark, sf001).collect()))
+    top = read_tables(spark, sf001)["buyers"].agg({"buyer_id": "max"}).first()[0]
+    new = [i for _, i in ids]
+    assert new == sorted(new) and len(set(new)) == len(new) and min(new) > top
+    runs = sorted(glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:")
+                            + "/pillbox-runs/assign_ids/*/high_water"))
+    assert runs and read_high_water(spark, runs[-1], "buyers") == max(new)
