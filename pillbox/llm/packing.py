@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pillbox.llm import tokens
 
@@ -108,8 +109,8 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = SEQUENCE_LENGTH) -> Data
             sequences, offsets, _ = place(lengths, capacity)
             yield from _placed(waiting, sequences + used, offsets)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInArrow(assign, f"{fields}, sequence_id long, offset long")
+    schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
+    return pieces.repartition(tasks).mapInArrow(assign, schema)
 
 
 def _placed(batches: list[pa.RecordBatch], sequences: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
