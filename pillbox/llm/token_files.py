@@ -1,7 +1,7 @@
 """Flat token-id files for training: ids of all documents in document order.
 
-A folder holds, per part, `tokens-*.bin` (unsigned 32-bit little-endian ids,
-documents back to back), `offsets-*.bin` (signed 64-bit start of each document
+A folder holds, per part, `tokens-*.bin` (unsigned little-endian ids of 16 bits, or
+of 32 if the vocabulary needs them, documents back to back), `offsets-*.bin` (signed 64-bit start of each document
 within the part, and the part's length at the end) and `doc_ids-*.bin` (signed
 64-bit, the smallest value for a null id); `parts.parquet` lists the parts in
 order.  A part's first id stands at the sum of the lengths of the parts before it.
@@ -40,11 +40,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.id_encoder(tokenizer).encode
+        encoder = tokens.id_encoder(tokenizer)
+        width = 2 if max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         system, path = open_fs(folder)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], f"<u{width}").tobytes()
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:
@@ -57,32 +58,31 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             for batch in chain([first], batches):
                 starts = []
                 for text in batch.column(1):
-                    ids = encode(text.as_py())
-                    ids_out.write(ids)
-                    ids_out.write(end)
+                    ids = np.frombuffer(encoder.encode(text.as_py()), "<u4")
+                    ids_out.write(ids.astype(f"<u{width}").tobytes() + end)
                     starts.append(length)
-                    length += len(ids) // 4 + 1
+                    length += len(ids) + 1
                 documents += batch.num_rows
                 offsets_out.write(np.array(starts, "<i8").tobytes())
                 doc_ids_out.write(batch.column(0).fill_null(NULL_ID).to_numpy().astype("<i8").tobytes())
             offsets_out.write(np.array([length], "<i8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "documents": [documents], "length": [length]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "width": [width], "documents": [documents], "length": [length]})
 
     ordered = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .withColumn("_tie", F.xxhash64("text"))
                .repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
                .select("doc_id", "text"))
-    (ordered.mapInArrow(write_part, "part long, name string, documents long, length long")
+    (ordered.mapInArrow(write_part, "part long, name string, width long, documents long, length long")
      .write.mode("errorifexists").parquet(f"{folder}/parts.parquet"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of the files: doc_id, start (ids of all documents
-    before it), n_tokens and ids (the document's bytes), read part by part."""
+    before it), n_tokens and ids (as unsigned 32-bit little-endian bytes), read part by part."""
     parts = sorted(spark.read.parquet(f"{folder}/parts.parquet").collect(), key=lambda p: p["part"])
     bases = accumulate((p["length"] for p in parts), initial=0)
-    listed = spark.createDataFrame([(base, p["name"], p["documents"]) for base, p in zip(bases, parts)],
-                                   "base long, name string, documents long")
+    listed = spark.createDataFrame([(base, p["name"], p["width"], p["documents"]) for base, p in zip(bases, parts)],
+                                   "base long, name string, width long, documents long")
 
     def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_fs(folder)
@@ -97,7 +97,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     # At least one document, else as many as fit.
                     to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + READ_BYTES // 4, "right")) - 1)
                     cuts = offsets[at:to + 1]
-                    data = f.read_at(int(cuts[-1] - cuts[0]) * 4, int(cuts[0]) * 4)
+                    data = f.read_at(int(cuts[-1] - cuts[0]) * row["width"], int(cuts[0]) * row["width"])
+                    data = np.frombuffer(data, f"<u{row['width']}").astype("<u4").tobytes()
                     bounds = (cuts - cuts[0]) * 4
                     yield pa.RecordBatch.from_arrays([
                         pa.array(doc_ids[at:to], mask=doc_ids[at:to] == NULL_ID),
