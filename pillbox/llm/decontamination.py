@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.lineage import reliable_checkpoint
-from pillbox.session import checkpoint_root
+from pillbox.session import checkpoint_root, new_run_dir
 
 SEED_WORDS = 4
 # Items are compared in passages of up to so many words.
@@ -84,20 +84,20 @@ def slots(found: DataFrame) -> np.ndarray:
     return table
 
 
-def seed_counts(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """In how many documents each seed occurs, for seeds that may be an item's."""
+def seed_hits(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """doc_id and seed, once per row of `docs`, for the seeds that may be an item's."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column(0):
+            found = []
+            for text in batch.column(1):
                 values = seeds(split_words(text.as_py()), hashes)
                 found.append(np.unique(values[table[values % FILTER_SLOTS]]))
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts.astype(np.int64))], ["seed", "n"])
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["doc_id", "seed"])
 
-    return docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("documents"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, seed long")
 
 
 def passages_around_seeds(docs: DataFrame, table: np.ndarray) -> DataFrame:
@@ -169,14 +169,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     items = reliable_checkpoint(item_seeds(benchmark))
     item_words = items.select("item_id", "passage", F.col("words").alias("item_words"))
     every = items.select("item_id", "passage", F.explode("seeds").alias("seed"))
-    counted = every.join(seed_counts(docs, slots(every)), "seed")
+    # Written tables are computed once and have a known size, by which Spark chooses the joins.
+    folder = new_run_dir(docs.sparkSession, "contamination")
+    seed_hits(docs, slots(every)).write.parquet(f"{folder}/hits.parquet")
+    hits = docs.sparkSession.read.parquet(f"{folder}/hits.parquet")
+    counted = every.join(hits.groupBy("seed").agg(F.count("*").alias("documents")), "seed")
     usual = counted.groupBy("item_id", "passage").agg(F.percentile("documents", F.lit(0.25)).alias("usual"))
     rare = reliable_checkpoint(
         counted.join(usual, ["item_id", "passage"])
         .where(F.col("documents") <= F.greatest(F.col("usual") * COMMON_FACTOR, F.lit(RARE_DOCUMENTS)))
         .select("seed", "item_id", "passage"))
 
-    stretches = passages_around_seeds(docs, slots(rare))
+    hits.join(rare, "seed", "left_semi").select(F.col("doc_id").alias("hit_id")).distinct().write.parquet(f"{folder}/suspects.parquet")
+    suspects = docs.sparkSession.read.parquet(f"{folder}/suspects.parquet")
+    suspected = docs.select(F.col("doc_id").cast("long"), "text").join(suspects, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
+    stretches = passages_around_seeds(suspected, slots(rare))
     pairs = (stretches.select("doc_id", "start", "words", F.explode("seeds").alias("seed")).join(rare, "seed")
              .groupBy("doc_id", "start", "item_id", "passage").agg(F.any_value("words").alias("words"))
              .join(item_words, ["item_id", "passage"]))
