@@ -35,4 +35,4 @@ def apply_discount(amount: Column, pct: Column, result_type=TOTAL) -> Column:
 
 def round_half_up(amount: Column) -> Column:
     """Round to a whole number, halves towards +infinity, as the till's quote does."""
-    return F.floor(amount + F.lit(0.5)).cast("bigint")
+    return F.floor(amount + F.lit(0.5).cast("decimal(2,1)")).cast("bigint")

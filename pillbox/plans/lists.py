@@ -15,7 +15,7 @@ from ..functions.time import elapsed_seconds, format_date, format_datetime, form
 from ..operators import relational as rel
 from ..session import new_run_dir
 from ..sources import requests as rq
-from .reports import FULL_HISTORY
+from .reports import whole_period
 
 
 def shift_durations(tables: Tables) -> DataFrame:
@@ -81,7 +81,8 @@ def filter_by_attributes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_period_job(spark: SparkSession, root: str) -> DataFrame:
-    return rel.filter_period(read_tables(spark, root)["receipts"], "sold_at", *FULL_HISTORY)
+    receipts = read_tables(spark, root)["receipts"]
+    return rel.filter_period(receipts, "sold_at", *whole_period(receipts, "sold_at"))
 
 
 def search_column_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,12 @@ from ..catalog import Tables, read_tables
 from ..operators.relational import filter_period, left_join_keyed, period_bounds
 from ..operators.sales import sale_totals
 
-# The period the registered report jobs cover: the whole history.
-FULL_HISTORY = (dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+
+def whole_period(table: DataFrame, column: str) -> tuple[dt.date, dt.date]:
+    """From a table's first day to the day after its last, so that both count in full."""
+    day = F.col(column).cast("date")
+    first, last = table.agg(F.min(day), F.max(day)).first()
+    return (first, last + dt.timedelta(days=1)) if first else (dt.date(1970, 1, 1), dt.date(1970, 1, 2))
 
 
 def supply_report(tables: Tables, start, end) -> DataFrame:
@@ -56,7 +60,8 @@ def sales_report(tables: Tables, start, end) -> DataFrame:
     receipts = filter_period(tables["receipts"], "sold_at", start, end)
     period_tables = tables.replaced(receipts=receipts)
     totals = sale_totals(period_tables).select("receipt_id", "total")
-    persons = tables["persons"].select("person_id", "last_name", "first_name", "middle_name")
+    persons = tables["persons"].select("person_id", F.col("person_id").cast("string").alias("known_id"),
+                                       "last_name", "first_name", "middle_name")
     lines = tables["receipt_lines"].select("line_id", "receipt_id", "pack_id")
     packs = tables["packs"].select("pack_id", "product_id")
     products = tables["products"].select("product_id", "name", "manufacturer", "dosage", "prescription_only")
@@ -70,7 +75,7 @@ def sales_report(tables: Tables, start, end) -> DataFrame:
     def name(c: str):
         return F.coalesce(F.col(c), F.lit("-")).alias(c)
 
-    return df.select("line_id", "receipt_id", "sold_at", "total", F.col("person_id").cast("string").alias("person_id"),
+    return df.select("line_id", "receipt_id", "sold_at", "total", F.coalesce("known_id", F.lit("-")).alias("person_id"),
                      name("last_name"), name("first_name"), name("middle_name"),
                      "name", "manufacturer", "dosage", "prescription_only", "pack_id")
 
@@ -111,19 +116,23 @@ def export_report(report: DataFrame, labels: dict[str, str], path: str, total_co
 
 
 def supply_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return supply_report(read_tables(spark, root), *FULL_HISTORY)
+    tables = read_tables(spark, root)
+    return supply_report(tables, *whole_period(tables["deliveries"], "delivered_on"))
 
 
 def supply_report_total_job(spark: SparkSession, root: str) -> DataFrame:
-    return supply_report_total(read_tables(spark, root), *FULL_HISTORY)
+    tables = read_tables(spark, root)
+    return supply_report_total(tables, *whole_period(tables["deliveries"], "delivered_on"))
 
 
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales_report(read_tables(spark, root), *FULL_HISTORY)
+    tables = read_tables(spark, root)
+    return sales_report(tables, *whole_period(tables["receipts"], "sold_at"))
 
 
 def sales_report_total_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales_report_total(read_tables(spark, root), *FULL_HISTORY)
+    tables = read_tables(spark, root)
+    return sales_report_total(tables, *whole_period(tables["receipts"], "sold_at"))
 
 
 # The same results written as SQL for DuckDB over the stored tables (whole-history period); the tests compare them.
@@ -149,7 +158,7 @@ FROM receipts r LEFT JOIN g USING (receipt_id) LEFT JOIN b ON b.person_id = r.pe
 
 SALES_REPORT_SQL = f"""
 WITH t AS ({SALE_TOTALS_SQL})
-SELECT l.line_id, r.receipt_id, r.sold_at, t.total, CAST(r.person_id AS VARCHAR) AS person_id,
+SELECT l.line_id, r.receipt_id, r.sold_at, t.total, coalesce(CAST(pe.person_id AS VARCHAR), '-') AS person_id,
        coalesce(pe.last_name, '-') AS last_name, coalesce(pe.first_name, '-') AS first_name,
        coalesce(pe.middle_name, '-') AS middle_name, p.name, p.manufacturer, p.dosage, p.prescription_only,
        l.pack_id

@@ -56,7 +56,7 @@ t AS (SELECT r.receipt_id,
                   ELSE CAST(CAST(g.gross AS DECIMAL(24,2)) * (100 - b.d) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(24,6))
              END AS total
       FROM r LEFT JOIN g ON g.receipt_id = r.receipt_id LEFT JOIN b ON b.person_id = r.person_id)
-SELECT l.line_id, r.receipt_id, r.sold_at, t.total, CAST(r.person_id AS STRING),
+SELECT l.line_id, r.receipt_id, r.sold_at, t.total, coalesce(CAST(pe.person_id AS STRING), '-'),
        coalesce(pe.last_name, '-'), coalesce(pe.first_name, '-'), coalesce(pe.middle_name, '-'),
        p.name, p.manufacturer, p.dosage, p.prescription_only, l.pack_id
 FROM r JOIN receipt_lines l ON l.receipt_id = r.receipt_id

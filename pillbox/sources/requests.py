@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_PATTERN = r"^-?[0-9]{1,18}\z"
+# Digits sent as text; whether they fit 64 bits is left to the cast.  Only quantities may be negative texts.
+DIGITS_PATTERN = r"^[0-9]+\z"
+INT_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -59,24 +61,28 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is exactly one JSON object."""
-    return (F.json_object_keys(body).isNotNull()
-            & F.rtrim(body).endswith("}")
-            & F.ltrim(body).startswith("{"))
-
-
-def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, ok) for one raw field text; ok is false when a non-null
-    value does not parse."""
-    if kind in (ID, OPT_ID, INT):
-        text = raw
-        if kind == OPT_ID:
-            text = F.when(raw == "", F.lit(None)).otherwise(raw)
-        target = "int" if kind == INT else "bigint"
-        good = text.rlike(INT_PATTERN)
-        value = F.when(good, text.try_cast(target))
-        ok = text.isNull() | (good & value.isNotNull())
-        return value, ok
+    """True when the text is exactly one JSON object, white space around it aside.
+
+    Between brackets, two objects in a row are no JSON and two with a comma are two entries."""
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.json_object_keys(body).isNotNull() & (F.size(entries) == 1) & body.rlike(r"^\s*\{")
+
+
+# The JSON types that tell a number from its text and a list or object from text that looks like one.
+JSON_TYPES = {ID: "bigint", OPT_ID: "bigint", ID_LIST: "array<string>", ID_LIST_NULLS: "array<string>",
+              TEXT_MAP: "map<string,string>"}
+
+
+def _typed(raw: Column, kind: str, native: Column) -> tuple[Column, Column]:
+    """(typed value, ok) for one field, from its text and from its value read as
+    the JSON type of its kind; ok is false when a non-null value does not parse."""
+    if kind in (ID, OPT_ID):
+        text = F.when(raw == "", F.lit(None)).otherwise(raw) if kind == OPT_ID else raw
+        value = F.coalesce(native, F.when(text.rlike(DIGITS_PATTERN), text.try_cast("bigint")))
+        return value, text.isNull() | value.isNotNull()
+    if kind == INT:
+        value = F.when(raw.rlike(INT_PATTERN), raw.try_cast("int"))
+        return value, raw.isNull() | value.isNotNull()
     if kind in (PCT, PRICE):
         target = T.DecimalType(7, 2) if kind == PCT else T.DecimalType(18, 2)
         good = raw.rlike(DECIMAL_PATTERN)
@@ -93,22 +99,19 @@ def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
     if kind == TEXT:
         return raw, F.lit(True)
     if kind in (ID_LIST, ID_LIST_NULLS):
-        items = F.from_json(raw, "array<string>")
-        parsed = F.transform(items, lambda x: F.when(x.rlike(INT_PATTERN), x.try_cast("bigint")))
+        items = native
+        parsed = F.transform(items, lambda x: F.when(x.rlike(DIGITS_PATTERN), x.try_cast("bigint")))
         if kind == ID_LIST:
-            entries_ok = F.forall(items, lambda x: x.isNotNull() & x.rlike(INT_PATTERN))
+            entries_ok = F.forall(items, lambda x: x.isNotNull() & x.rlike(DIGITS_PATTERN))
         else:
-            entries_ok = F.forall(items, lambda x: x.isNull() | x.rlike(INT_PATTERN))
+            entries_ok = F.forall(items, lambda x: x.isNull() | x.rlike(DIGITS_PATTERN))
         entries_ok = entries_ok & F.forall(
             F.arrays_zip(items.alias("i"), parsed.alias("p")),
             lambda z: z["i"].isNull() | z["p"].isNotNull())
-        is_list = F.ltrim(raw).startswith("[") & items.isNotNull()
-        ok = raw.isNull() | (is_list & F.coalesce(entries_ok, F.lit(False)))
+        ok = raw.isNull() | (items.isNotNull() & F.coalesce(entries_ok, F.lit(False)))
         return F.when(ok, parsed), ok
     if kind == TEXT_MAP:
-        value = F.from_json(raw, "map<string,string>")
-        ok = raw.isNull() | (F.ltrim(raw).startswith("{") & value.isNotNull())
-        return F.when(ok, value), ok
+        return native, raw.isNull() | native.isNotNull()
     raise ValueError(f"unknown field kind {kind!r}")
 
 
@@ -119,18 +122,21 @@ def decode(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
     `f` (typed value, null when absent, null or unreadable), `f__present`
     (the key is in the object) and `f__ok` (the value is absent, null or
     parses).  `fields_ok` is true when the body and every field are readable.
-    All columns are built in one projection over one parse of each body.
+    All columns are built in one projection over two parses of each body: as
+    texts, and as the JSON types of the fields.
     """
     struct_type = ", ".join(f"`{name}`: string" for name in fields)
+    native_type = ", ".join(f"`{name}`: {JSON_TYPES.get(kind, 'string')}" for name, kind in fields.items())
     body_ok = F.coalesce(is_json_object(F.col("body")), F.lit(False))
     parsed = requests.select(
         *requests.columns, body_ok.alias("body_ok"),
         F.when(body_ok, F.json_object_keys("body")).alias("_keys"),
-        F.when(body_ok, F.from_json("body", f"struct<{struct_type}>")).alias("_raw"))
+        F.when(body_ok, F.from_json("body", f"struct<{struct_type}>")).alias("_raw"),
+        F.when(body_ok, F.from_json("body", f"struct<{native_type}>")).alias("_native"))
     out_cols = []
     all_ok = F.col("body_ok")
     for name, kind in fields.items():
-        value, ok = _typed(F.col("_raw").getField(name), kind)
+        value, ok = _typed(F.col("_raw").getField(name), kind, F.col("_native").getField(name))
         present = F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
         ok = F.col("body_ok") & F.coalesce(ok, F.lit(False))
         out_cols += [value.alias(name), present.alias(f"{name}__present"), ok.alias(f"{name}__ok")]

@@ -23,6 +23,7 @@ import os
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,18 @@ MARKER = "_COMMITTED"
 
 def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
     """Folders of committed batches, by reading the markers written with them."""
+    return sorted(_marks(spark, f"{out_dir}/batches/*/{MARKER}"))
+
+
+def _marks(spark: SparkSession, pattern: str) -> set[str]:
+    """The texts of all markers; none if there are no such files yet.  Any other
+    read error stops the batch: taken for an empty history it would post sales twice."""
     try:
-        marks = spark.read.text(f"{out_dir}/batches/*/{MARKER}").select(F.col("value")).collect()
-    except Exception:
-        return []
-    return sorted({m["value"] for m in marks})
+        return {m["value"] for m in spark.read.text(pattern).select("value").collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
 
 
 def _read_all(spark: SparkSession, folders: list[str], name: str, schema: str) -> DataFrame:
@@ -61,11 +69,7 @@ def batch_number(folder: str) -> int:
 
 def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
     """(last batch covered, folder) of the newest committed compaction, if any."""
-    try:
-        marks = spark.read.text(f"{out_dir}/compacted/*/{MARKER}").select(F.col("value")).collect()
-    except Exception:
-        return None
-    found = [(int(m["value"].split("\t")[0]), m["value"].split("\t")[1]) for m in marks]
+    found = [(int(m.split("\t")[0]), m.split("\t")[1]) for m in _marks(spark, f"{out_dir}/compacted/*/{MARKER}")]
     return max(found) if found else None
 
 

@@ -413,13 +413,14 @@ def patch_rows(root: str) -> dict[int, tuple]:
             continue
         types = SPEC_TYPES[name]
         key = next(iter(types))
-        if any(c not in types or c == key for c in changes):
-            result[rq_["request_id"]] = ("rejected", "42703", 0)
-            continue
-        new_vals = {c: cast_value(text_of(v), types[c]) for c, v in changes.items()}
+        columns = types.keys() - {key}
+        new_vals = {c: cast_value(text_of(v), types[c]) for c, v in changes.items() if c in columns}
         if any(v is BAD for v in new_vals.values()):
             result[rq_["request_id"]] = ("rejected", "22P02", 0)
             continue
+        if not changes.keys() <= columns:
+            result[rq_["request_id"]] = ("rejected", "42703", 0)
+            continue
         row = state[name].get(vals["key"])
         if row is None:
             result[rq_["request_id"]] = ("accepted", None, 0)
