@@ -164,6 +164,8 @@ DOCUMENTS = TableSpec(
 )
 
 REQUESTS_SCHEMA = _schema(("request_id", LONG), ("received_at", TS), ("kind", STR), ("body", STR))
+# The tills' own journal: which till sent a request, when, and about which basket.
+TILL_REQUESTS_SCHEMA = _schema(("request_id", LONG), ("till_id", LONG), ("basket_id", LONG), ("sent_at", TS))
 
 
 def children_of(parent: str) -> list[tuple[str, ForeignKey]]:
@@ -191,6 +193,8 @@ class Tables(dict):
             schema = SPECS[name].schema
         elif name == "api_requests":
             schema = REQUESTS_SCHEMA
+        elif name == "till_requests":
+            schema = TILL_REQUESTS_SCHEMA
         elif name == DOCUMENTS.name:
             schema = DOCUMENTS.schema
         else:
