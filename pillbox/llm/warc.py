@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
@@ -78,7 +80,8 @@ def record_head(row: dict, date: str) -> bytes:
 
 def write_archives(chunks: DataFrame, folder: str) -> None:
     """Write one archive per partition of a chunk table, and the list of archives in
-    `archives.parquet`.  A payload passes chunk by chunk.  Archives of task attempts
+    `archives.parquet`.  Each record is a gzip member of its own, as WARC readers
+    expect, and a payload passes chunk by chunk.  Archives of task attempts
     that Spark did not accept are not in the list."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -89,17 +92,18 @@ def write_archives(chunks: DataFrame, folder: str) -> None:
             return
         system, path = open_fs(folder)
         system.create_dir(path, recursive=True)
-        name, records = f"pages-{uuid.uuid4().hex}.warc", 0
-        with system.open_output_stream(f"{path}/{name}") as out:
+        name, records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
+        with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             while first is not None:
                 data = first["data"]
                 for i, row in enumerate(first.drop_columns(["data"]).to_pylist()):
                     if row["chunk"] == 0:
-                        out.write(record_head(row, date))
+                        member = zlib.compressobj(1, wbits=31)
+                        out.write(member.compress(record_head(row, date)))
                         records += 1
-                    out.write(data[i].as_buffer())
+                    out.write(member.compress(data[i].as_buffer()))
                     if row["last"]:
-                        out.write(b"\r\n\r\n")
+                        out.write(member.compress(b"\r\n\r\n") + member.flush())
                 first = next(batches, None)
         yield pa.RecordBatch.from_pydict({"name": [name], "records": [records]})
 
@@ -141,7 +145,9 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_fs(folder)
         for name in (n for b in batches for n in b.column(0).to_pylist()):
-            with io.BufferedReader(system.open_input_stream(f"{path}/{name}"), 1 << 20) as stream:
+            # The file is unpacked here, record by record, and not by its name's ending.
+            with (system.open_input_stream(f"{path}/{name}", compression=None) as packed,
+                  io.BufferedReader(gzip.GzipFile(fileobj=packed), 1 << 20) as stream):
                 rows, held, more = [], 0, True
                 while more:
                     more = False
