@@ -286,3 +286,15 @@ def test_patch_may_take_a_value_another_row_gave_up(spark):
     got = outcomes(changes.patch_rows(t["api_requests"], t).outcomes)
     # 1 frees (Calmaxol, Acme Labs, 500 mg); 2 takes it; 3 clashes with 2; 4 renames 1; 5 frees it again; 6 takes it.
     assert [got[i].error_code for i in range(1, 7)] == [None, None, "23505", None, None, None]
+
+
+def test_patches_are_judged_on_the_row_as_it_then_stands(spark):
+    reqs = [("patch", {"table": "products", "key": "1", "changes": {"name": "Calmaxol", "manufacturer": "Orvel", "dosage": "1 g"}}),
+            ("patch", {"table": "products", "key": "2", "changes": {"name": "Calmaxol", "manufacturer": "Orvel", "dosage": "2 g"}}),
+            ("patch", {"table": "products", "key": "2", "changes": {"dosage": "1 g"}}),
+            ("patch", {"table": "products", "key": "1", "changes": {"dosage": "2 g"}}),
+            ("patch", {"table": "products", "key": "2", "changes": {"dosage": "3 g"}}),
+            ("patch", {"table": "products", "key": "1", "changes": {"dosage": "2 g"}})]
+    t = make_tables(spark, **base(api_requests=reqs))
+    got = outcomes(changes.patch_rows(t["api_requests"], t).outcomes)
+    assert [got[i].error_code for i in range(1, 7)] == [None, None, "23505", "23505", None, None]
