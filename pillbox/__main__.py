@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import analytics, audits, changes, lists, reports, sql, till, views
+from .plans import analytics, audits, changes, lists, products, reports, sql, till, views
 from .streaming import monitor, posting, revenue
 
-MODULES = [views, reports, analytics, audits, lists, till, changes, sql, monitor, posting, revenue]
+MODULES = [views, reports, analytics, products, audits, lists, till, changes, sql, monitor, posting, revenue]
 
 
 def jobs() -> dict:

@@ -125,19 +125,24 @@ def list_entries(requests: DataFrame, list_col: str = "pack_ids") -> DataFrame:
     return requests.select("request_id", F.posexplode(list_col).alias("list_pos", "pack_id"))
 
 
+def of_listed_packs(deliveries: DataFrame, entries: DataFrame) -> DataFrame:
+    """The deliveries of the packs that `entries` names, so that a batch never groups the whole history."""
+    return deliveries.join(entries.select("pack_id").distinct(), "pack_id", "left_semi")
+
+
 def basket_pack_prices(baskets: DataFrame, tables: Tables) -> DataFrame:
     """Each listed pack with its first-delivery price; null when unknown or never delivered."""
     entries = list_entries(baskets)
-    return (entries.join(pack_prices(tables["deliveries"]), "pack_id", "left")
+    return (entries.join(pack_prices(of_listed_packs(tables["deliveries"], entries)), "pack_id", "left")
             .select("request_id", F.col("list_pos").cast("int").alias("list_pos"), "pack_id", "price"))
 
 
 def basket_quotes(baskets: DataFrame, tables: Tables) -> DataFrame:
     """The till's quote for each basket request."""
-    sums = quote_lists(list_entries(baskets).select("request_id", "pack_id"), "request_id", tables)
-    df = (baskets.select("request_id", "basket_id", "person_id")
-          .join(sums, "request_id", "left")
-          .join(till_discount(tables["buyers"]), "person_id", "left"))
+    entries = list_entries(baskets).select("request_id", "pack_id")
+    sums = quote_lists(entries, "request_id", tables.replaced(deliveries=of_listed_packs(tables["deliveries"], entries)))
+    df = left_join_keyed(baskets.select("request_id", "basket_id", "person_id").join(sums, "request_id", "left"),
+                         till_discount(tables["buyers"]), "person_id")
     pack_sum = F.when(F.col("entries").isNull(), F.lit(0).cast(GROSS)).otherwise(F.col("pack_sum"))
     discount = F.when(F.col("person_id").isNull(), F.lit(0)).otherwise(
         F.coalesce(F.col("till_discount"), F.lit(0))).cast("decimal(7,2)")

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables, read_tables
+from ..functions.time import format_datetime
+from ..lineage import keep
 from ..operators.relational import filter_period, left_join_keyed, period_bounds
 from ..operators.sales import sale_totals
+from ..session import new_run_dir
 
 
 def whole_period(table: DataFrame, column: str) -> tuple[dt.date, dt.date]:
@@ -54,15 +57,15 @@ def sales_report(tables: Tables, start, end) -> DataFrame:
     """Every pack sold in a period with receipt, time, total, buyer and product.
 
     The period compares a timestamp with two dates (end day only at midnight).
-    Receipts are filtered first; their totals are computed for the receipts
-    of the period only (the filter is pushed below the total's joins).
+    Only the period's lines, and only their packs' deliveries, are totalled.
     """
     receipts = filter_period(tables["receipts"], "sold_at", start, end)
-    period_tables = tables.replaced(receipts=receipts)
-    totals = sale_totals(period_tables).select("receipt_id", "total")
+    lines = tables["receipt_lines"].select("line_id", "receipt_id", "pack_id").join(
+        receipts.select("receipt_id"), "receipt_id", "left_semi")
+    deliveries = tables["deliveries"].join(lines.select("pack_id"), "pack_id", "left_semi")
+    totals = sale_totals(tables.replaced(receipts=receipts, receipt_lines=lines, deliveries=deliveries)).select("receipt_id", "total")
     persons = tables["persons"].select("person_id", F.col("person_id").cast("string").alias("known_id"),
                                        "last_name", "first_name", "middle_name")
-    lines = tables["receipt_lines"].select("line_id", "receipt_id", "pack_id")
     packs = tables["packs"].select("pack_id", "product_id")
     products = tables["products"].select("product_id", "name", "manufacturer", "dosage", "prescription_only")
     df = (receipts.select("receipt_id", "sold_at", "person_id")
@@ -94,25 +97,68 @@ def sales_report_total(tables: Tables, start, end) -> DataFrame:
     )
 
 
-def export_report(report: DataFrame, labels: dict[str, str], path: str, total_column: str | None = None) -> None:
-    """Write a report as CSV with labelled columns in a fixed order, then a total row.
+def export_lines(report: DataFrame, labels: dict[str, str], total_column: str | None = None,
+                 total_text: dict[str, str] | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+    """A report as labelled text lines: part ('labels', 'line' or 'total') and cells, sorted for writing.
 
-    `labels` maps column name to header text, in output order.  The total row
-    carries the sum of `total_column` in that column and 'Total' in the first.
+    `labels` maps column names to labels, in output order.  The total line
+    holds the sum of `total_column` and the words of `total_text` in their
+    columns.  The sort is by part and then by the report's columns in `order`, so
+    the lines of a large report are spread over many tasks.
     """
-    cols = list(labels)
-    body = report.select(*[F.col(c).cast("string").alias(labels[c]) for c in cols]).withColumn("_total", F.lit(0))
+    types = {f.name: f.dataType for f in report.schema}
+
+    def text(c: str):
+        return format_datetime(F.col(c)) if types[c].typeName().startswith("timestamp") else F.col(c).cast("string")
+
+    def row(place: int, part: str, cells: list) -> list:
+        return [F.lit(place).alias("place"), F.lit(part).alias("part"), F.array(*[F.coalesce(c, F.lit("")) for c in cells]).alias("cells")]
+
+    keys = [F.col(c).alias(f"key_{i}") for i, c in enumerate(order)]
+    none = [F.lit(None).cast(types[c]).alias(f"key_{i}") for i, c in enumerate(order)]
+    lines = report.select(*row(1, "line", [text(c) for c in labels]), *keys)
+    lines = report.sparkSession.range(1).select(*row(0, "labels", [F.lit(x) for x in labels.values()]), *none).unionByName(lines)
     if total_column:
-        first = labels[cols[0]]
-        footer = report.agg(F.coalesce(F.sum(total_column), F.lit(0)).cast("string").alias(labels[total_column]))
-        for c in cols:
-            if c == total_column:
-                continue
-            footer = footer.withColumn(labels[c], F.lit("Total") if labels[c] == first else F.lit(None).cast("string"))
-        footer = footer.select(*[labels[c] for c in cols]).withColumn("_total", F.lit(1))
-        body = body.unionByName(footer)
-    (body.orderBy("_total").drop("_total").coalesce(1)
-     .write.mode("error").option("header", True).csv(path))
+        scale = getattr(types[total_column], "scale", 0)
+        total = report.agg(F.coalesce(F.sum(total_column), F.lit(0)).cast(f"decimal(38,{scale})").cast("string").alias("total"))
+        words = total_text or {}
+        lines = lines.unionByName(total.select(*row(2, "total", [
+            F.col("total") if c == total_column else F.lit(words.get(c, "")) for c in labels]), *none))
+    return lines.orderBy("place", *[f"key_{i}" for i in range(len(order))]).select("part", "cells")
+
+
+def write_export(lines: DataFrame, columns: int, path: str) -> None:
+    """Write export lines as CSV parts that, put together in name order, make one file: labels first, total last."""
+    (lines.select(*[F.col("cells")[i].alias(f"c{i}") for i in range(columns)])
+     .write.mode("error").option("emptyValue", "").csv(path))
+
+
+SUPPLY_LABELS = {"offer_id": "ИД Поставщика", "supplier_name": "Название Поставщика", "wholesale_price": "Оптовая Цена",
+                 "name": "Название Каталога", "manufacturer": "Производитель", "spend": "Сумма Расходов"}
+SALES_LABELS = {"sold_at": "Время Продажи", "total": "Сумма Продажи", "person_id": "ИД Персоны", "last_name": "Фамилия",
+                "first_name": "Имя", "middle_name": "Отчество", "name": "Название", "manufacturer": "Производитель",
+                "dosage": "Дозировка", "prescription_only": "По_Рецепту", "pack_id": "ИД Лекарства"}
+
+
+def export_reports(tables: Tables, supply_period: tuple, sales_period: tuple, folder: str) -> DataFrame:
+    """Write the supply and the sales report for the office; returns their lines (report, part, cells)."""
+    exports = {
+        "supply": (SUPPLY_LABELS, export_lines(supply_report(tables, *supply_period), SUPPLY_LABELS, "spend",
+                                               {"manufacturer": "Итого"}, ("offer_id",))),
+        "sales": (SALES_LABELS, export_lines(sales_report(tables, *sales_period), SALES_LABELS, "total",
+                                             order=("sold_at", "line_id")))}
+    written = []
+    for name, (labels, lines) in exports.items():
+        lines = keep(lines)
+        write_export(lines, len(labels), f"{folder}/{name}")
+        written.append(lines.select(F.lit(name).alias("report"), "part", "cells"))
+    return written[0].unionByName(written[1])
+
+
+def export_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    tables = read_tables(spark, root)
+    return export_reports(tables, whole_period(tables["deliveries"], "delivered_on"),
+                          whole_period(tables["receipts"], "sold_at"), new_run_dir(spark, "export_reports"))
 
 
 def supply_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -256,13 +256,12 @@ def test_report_export_has_labels_and_a_total_row(spark, tmp_path):
     dels = [delivery(1, 1, "145.20"), delivery(2, 2, "145.20", offer=4)]
     t = make_tables(spark, **base(packs=[pack(1, "aaaaaAA"), pack(2, "bbbbbBB", product=2)], deliveries=dels))
     report = reports.supply_report(t, "2024-05-01", "2024-06-30")
-    out = str(tmp_path / "supply")
-    reports.export_report(report, {"offer_id": "Offer", "supplier_name": "Supplier", "spend": "Spend"}, out,
-                          total_column="spend")
-    rows = spark.read.option("header", True).csv(out).collect()
-    assert [r["Offer"] for r in rows][-1] == "Total"
-    assert rows[-1]["Spend"] == "155.30"
-    assert sorted(r["Offer"] for r in rows[:-1]) == ["10", "4"]
+    labels = {"offer_id": "Offer", "supplier_name": "Supplier", "spend": "Spend"}
+    lines = reports.export_lines(report, labels, "spend", {"offer_id": "Total"}, ("offer_id",))
+    reports.write_export(lines, len(labels), str(tmp_path / "supply"))
+    written = "".join(p.read_text() for p in sorted((tmp_path / "supply").glob("part-*"))).splitlines()
+    assert written[0] == "Offer,Supplier,Spend" and written[-1] == "Total,,155.30"
+    assert [x.split(",")[0] for x in written[1:-1]] == ["4", "10"]
 
 
 def test_project_columns_picks_orders_renames_and_hides(spark):

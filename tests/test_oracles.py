@@ -3,9 +3,9 @@
 import pytest
 
 from compare import compare
-from pillbox.plans import analytics, audits, lists, reports, till
+from pillbox.plans import analytics, audits, lists, products, reports, till
 
-MODULES = [reports, analytics, audits, lists, till]
+MODULES = [reports, analytics, audits, lists, products, till]
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[-1], name[: -len("_SQL")].lower())
     for module in MODULES
