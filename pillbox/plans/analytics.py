@@ -274,22 +274,34 @@ def stock_movements_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_turnover(tables: Tables) -> DataFrame:
     """Per product and month: packs received and sold, packs on hand at the
-    month's end (everything received minus everything sold since the history
-    began), and days of stock at that month's daily sales rate (null when
+    month's end, and days of stock at that month's daily sales rate (null when
     nothing sold that month).
 
-    Movements are aggregated to one row per (product, month) first; the
-    running on-hand count is a window per product over its months, bounded by
-    the length of the history.
+    A pack arrives once, on its first delivery (with none, on the day it was made),
+    and leaves once, on its first sale.  From a product's first month on every
+    month of the history has a row, so that slow sellers show too.
     """
-    moves = stock_movements(tables).groupBy("product_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
-        F.sum("received").cast("bigint").alias("received"), F.sum("sold").cast("bigint").alias("sold"))
-    running = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    on_hand = F.sum(F.col("received") - F.col("sold")).over(running).cast("bigint")
-    days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
-    df = moves.withColumn("on_hand_end", on_hand)
-    rate = F.col("sold") / days
-    return df.select("product_id", "month", "received", "sold", "on_hand_end",
+    arrived = tables["deliveries"].groupBy("pack_id").agg(F.min("delivered_on").alias("arrived"))
+    left = (tables["receipt_lines"].select("receipt_id", "pack_id").join(tables["receipts"].select("receipt_id", "sold_at"), "receipt_id")
+            .groupBy("pack_id").agg(F.min(F.to_date("sold_at")).alias("left")))
+    packs = (tables["packs"].where("product_id is not null").select("pack_id", "product_id", "made_on")
+             .join(arrived, "pack_id", "left").join(left, "pack_id", "left"))
+    moves = packs.select("product_id", F.explode(F.array(
+        F.struct(F.coalesce("arrived", "made_on", "left").alias("day"), F.lit(1).alias("received"), F.lit(0).alias("sold")),
+        F.struct(F.col("left").alias("day"), F.lit(0).alias("received"), F.lit(1).alias("sold")))).alias("m")).where("m.day is not null")
+    monthly = moves.groupBy("product_id", F.trunc("m.day", "month").alias("first_day")).agg(
+        F.sum("m.received").alias("received"), F.sum("m.sold").alias("sold"))
+    # The history's last month follows from the tables' last days, without running the joins above.
+    last = max((d for d in (tables["deliveries"].agg(F.max("delivered_on")).first()[0],
+                            tables["receipts"].agg(F.max(F.to_date("sold_at"))).first()[0]) if d), default=AS_OF)
+    first = monthly.groupBy("product_id").agg(F.min("first_day").alias("a"), F.max("first_day").alias("b"))
+    months = first.select("product_id", F.explode(F.sequence(
+        "a", F.greatest("b", F.trunc(F.lit(last), "month")), F.expr("interval 1 month"))).alias("first_day"))
+    running = Window.partitionBy("product_id").orderBy("first_day").rowsBetween(Window.unboundedPreceding, 0)
+    df = months.join(monthly, ["product_id", "first_day"], "left").fillna(0, ["received", "sold"]).withColumn(
+        "on_hand_end", F.sum(F.col("received") - F.col("sold")).over(running))
+    rate = F.col("sold") / F.dayofmonth(F.last_day("first_day"))
+    return df.select("product_id", F.date_format("first_day", "yyyy-MM").alias("month"), "received", "sold", "on_hand_end",
                      F.when(F.col("sold") > 0, F.col("on_hand_end") / rate).cast("double").alias("days_of_stock"))
 
 
@@ -526,14 +538,20 @@ FROM r FULL OUTER JOIN s ON r.product_id = s.product_id AND r.day = s.day
 """
 
 STOCK_TURNOVER_SQL = """
-WITH moves AS (""" + STOCK_MOVEMENTS_SQL + """),
-m AS (SELECT product_id, strftime(day, '%Y-%m') AS month, CAST(sum(received) AS BIGINT) AS received,
-             CAST(sum(sold) AS BIGINT) AS sold
-      FROM moves GROUP BY 1, 2),
-r AS (SELECT *, CAST(sum(received - sold) OVER (PARTITION BY product_id ORDER BY month
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS on_hand_end FROM m)
-SELECT product_id, month, received, sold, on_hand_end,
-       CASE WHEN sold > 0 THEN on_hand_end / (sold / CAST(day(last_day(CAST(month || '-01' AS DATE))) AS DOUBLE)) END
-         AS days_of_stock
-FROM r
+WITH a AS (SELECT pack_id, min(delivered_on) AS d FROM deliveries GROUP BY 1),
+s AS (SELECT l.pack_id, min(CAST(r.sold_at AS DATE)) AS d FROM receipt_lines l JOIN receipts r USING (receipt_id) GROUP BY 1),
+k AS (SELECT product_id, coalesce(a.d, made_on, s.d) AS got, s.d AS gone
+      FROM packs LEFT JOIN a USING (pack_id) LEFT JOIN s USING (pack_id) WHERE product_id IS NOT NULL),
+e AS (SELECT product_id, got AS day, 1 AS received, 0 AS sold FROM k UNION ALL SELECT product_id, gone, 0, 1 FROM k),
+mv AS (SELECT product_id, date_trunc('month', day) AS m, sum(received) AS received, sum(sold) AS sold
+       FROM e WHERE day IS NOT NULL GROUP BY 1, 2),
+z AS (SELECT date_trunc('month', greatest((SELECT max(delivered_on) FROM deliveries), (SELECT max(CAST(sold_at AS DATE)) FROM receipts))) AS m),
+g AS (SELECT product_id, unnest(generate_series(CAST(min(m) AS TIMESTAMP), CAST(greatest(max(m), (SELECT m FROM z)) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
+      FROM mv GROUP BY 1),
+r AS (SELECT g.product_id, g.m, CAST(coalesce(received, 0) AS BIGINT) AS received, CAST(coalesce(sold, 0) AS BIGINT) AS sold
+      FROM g LEFT JOIN mv ON mv.product_id = g.product_id AND mv.m = g.m),
+h AS (SELECT *, CAST(sum(received - sold) OVER (PARTITION BY product_id ORDER BY m) AS BIGINT) AS on_hand_end FROM r)
+SELECT product_id, strftime(m, '%Y-%m') AS month, received, sold, on_hand_end,
+       CASE WHEN sold > 0 THEN on_hand_end / (sold / CAST(day(last_day(m)) AS DOUBLE)) END AS days_of_stock
+FROM h
 """

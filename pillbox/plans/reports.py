@@ -190,6 +190,12 @@ WHERE d.delivered_on BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
 GROUP BY d.offer_id, o.supplier_name, o.wholesale_price, p.name, p.manufacturer
 """
 
+SUPPLY_REPORT_TOTAL_SQL = f"""
+WITH r AS ({SUPPLY_REPORT_SQL})
+SELECT false AS is_total, offer_id, supplier_name, wholesale_price, name, manufacturer, spend FROM r
+UNION ALL SELECT true, NULL, NULL, NULL, NULL, NULL, coalesce(sum(spend), 0) FROM r
+"""
+
 SALE_TOTALS_SQL = """
 WITH pv AS (SELECT pack_id, sum(retail_price) AS v FROM deliveries GROUP BY pack_id),
 g AS (SELECT l.receipt_id, sum(pv.v) AS gross FROM receipt_lines l JOIN pv USING (pack_id) GROUP BY l.receipt_id),

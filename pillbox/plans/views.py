@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables, read_tables
 from ..functions.text import full_name
-from ..operators.relational import pack_prices
+from ..operators.relational import left_join_keyed, pack_prices
 
 
 def persons_with_discount(tables: Tables) -> DataFrame:
@@ -31,8 +31,8 @@ def buyer_full_names(tables: Tables) -> DataFrame:
 
 def buyer_view(tables: Tables) -> DataFrame:
     """Each buyer row with the person's names, birth date and phone."""
-    persons = tables["persons"]
-    return tables["buyers"].join(persons, "person_id", "left").select(
+    buyers = tables["buyers"].withColumn("_person", F.col("person_id"))
+    return left_join_keyed(buyers, tables["persons"].withColumnRenamed("person_id", "_person"), "_person").select(
         "buyer_id", "person_id", "last_name", "first_name", "middle_name", "birth_date", "phone", "discount_pct")
 
 
@@ -95,3 +95,41 @@ def offer_view_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_name_list_job(spark: SparkSession, root: str) -> DataFrame:
     return product_name_list(read_tables(spark, root))
+
+
+# The same results written as SQL for DuckDB over the stored tables; the tests compare them.
+PERSONS_WITH_DISCOUNT_SQL = """
+SELECT p.person_id, b.buyer_id, p.last_name, p.first_name, p.middle_name, coalesce(b.discount_pct, 0) AS discount_pct
+FROM persons p LEFT JOIN buyers b ON b.person_id = p.person_id
+"""
+
+BUYER_FULL_NAMES_SQL = """
+SELECT p.person_id, b.buyer_id, concat_ws(' ', p.last_name, p.first_name, p.middle_name) AS full_name,
+       coalesce(b.discount_pct, 0) AS discount_pct
+FROM persons p LEFT JOIN buyers b ON b.person_id = p.person_id
+"""
+
+BUYER_VIEW_SQL = """
+SELECT b.buyer_id, b.person_id, p.last_name, p.first_name, p.middle_name, p.birth_date, p.phone, b.discount_pct
+FROM buyers b LEFT JOIN persons p ON p.person_id = b.person_id
+"""
+
+STAFF_VIEW_SQL = """
+SELECT s.staff_id, s.person_id, p.last_name, p.first_name, p.middle_name, p.birth_date, p.phone, s.passport_id,
+       t.title, t.access_level
+FROM staff s LEFT JOIN persons p ON p.person_id = s.person_id LEFT JOIN job_titles t ON t.title_id = s.title_id
+"""
+
+STOCK_VIEW_SQL = """
+SELECT k.pack_id, k.serial, p.name, p.manufacturer, p.dosage, p.prescription_only, d.price
+FROM packs k LEFT JOIN products p ON p.product_id = k.product_id
+LEFT JOIN (SELECT pack_id, arg_min(retail_price, delivery_id) AS price FROM deliveries GROUP BY pack_id) d ON d.pack_id = k.pack_id
+WHERE k.in_stock
+"""
+
+OFFER_VIEW_SQL = """
+SELECT o.offer_id, o.supplier_name, p.name, p.manufacturer, o.product_id, o.quantity, o.wholesale_price
+FROM offers o LEFT JOIN products p ON p.product_id = o.product_id
+"""
+
+PRODUCT_NAME_LIST_SQL = "SELECT product_id, name, manufacturer FROM products"

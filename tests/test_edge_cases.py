@@ -297,3 +297,12 @@ def test_patches_are_judged_on_the_row_as_it_then_stands(spark):
     t = make_tables(spark, **base(api_requests=reqs))
     got = outcomes(changes.patch_rows(t["api_requests"], t).outcomes)
     assert [got[i].error_code for i in range(1, 7)] == [None, None, "23505", "23505", None, None]
+
+
+def test_month_end_stock_agrees_with_the_packs_in_stock(spark):
+    packs = [pack(1, "aaaaaAA"), pack(2, "bbbbbBB"), pack(3, "cccccCC", in_stock=False)]
+    # Pack 1 is delivered twice, pack 2 never, pack 3 is sold.
+    t = make_tables(spark, **base(packs=packs, deliveries=[delivery(1, 1, "5.00"), delivery(2, 1, "5.00"), delivery(3, 3, "5.00")],
+                                  receipts=[(1, T0, None, 1)], receipt_lines=[(1, 1, 3)]))
+    last = analytics.stock_turnover(t).orderBy(F.desc("month")).first()
+    assert last.on_hand_end == analytics.stock_levels(t).first().in_stock_packs == 2
