@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.lineage import reliable_checkpoint
-from pillbox.session import checkpoint_root, new_run_dir
+from pillbox.session import checkpoint_root
 
 SEED_WORDS = 4
 # Items are compared in passages of up to so many words.
 PASSAGE_WORDS = 64
-# A seed may occur in this many times the documents of the passage's rarest seeds
-# (its lower quartile), or in this many documents at any rate.
-COMMON_FACTOR, RARE_DOCUMENTS = 4, 20
 # Share of the best possible alignment score from which a passage counts as contained.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
@@ -27,6 +24,8 @@ MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 FILTER_SLOTS = 1 << 20
 CACHED_WORDS = 500_000
 ALIGNED_PAIRS = 2000
+# Items of about so many words are held at once; more are searched for in several passes.
+HELD_WORDS = 1_000_000
 
 WORD = re.compile(r"\w+")
 # Odd multipliers that combine the hashes of a seed's words by place.
@@ -40,14 +39,16 @@ class _Hashes(dict):
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
 
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
-def seeds(words: list[str], hashes: _Hashes) -> np.ndarray:
+
+def seeds(hashed: np.ndarray) -> np.ndarray:
     """Signed 64-bit hashes of the word n-grams at each position; a text with fewer words has none."""
-    if len(words) < SEED_WORDS:
+    if len(hashed) < SEED_WORDS:
         return np.empty(0, np.int64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    total = len(words) - SEED_WORDS + 1
-    mixed = sum(each[i:i + total] * PLACES[i] for i in range(SEED_WORDS))
+    total = len(hashed) - SEED_WORDS + 1
+    mixed = sum(hashed[i:i + total] * PLACES[i] for i in range(SEED_WORDS))
     return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
 
@@ -55,80 +56,110 @@ def split_words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def item_seeds(benchmark: DataFrame) -> DataFrame:
-    """item_id, passage (number within the item), words, and the seeds of that passage."""
+def item_passages(benchmark: DataFrame) -> DataFrame:
+    """item_id and words of each passage that is long enough to have a seed."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for batch in batches:
             rows = []
             for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = split_words(text.as_py())
                 parts = max(1, -(-len(words) // PASSAGE_WORDS))
-                for number, part in enumerate(np.array_split(np.array(words, object), parts)):
-                    rows.append((item_id, number, part.tolist(), np.unique(seeds(part.tolist(), hashes)).tolist()))
-            ids, numbers, parts, found = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(parts, pa.list_(pa.string())),
-                 pa.array(found, pa.list_(pa.int64()))], ["item_id", "passage", "words", "seeds"])
-
-    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        cut, "item_id long, passage int, words array<string>, seeds array<long>")
+                rows += [(item_id, part.tolist()) for part in np.array_split(np.array(words, object), parts) if len(part) >= SEED_WORDS]
+            ids, parts = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts, pa.list_(pa.string()))], ["item_id", "words"])
 
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(cut, "item_id long, words array<string>")
 
-def slots(found: DataFrame) -> np.ndarray:
-    """Which of the fixed number of slots hold any of the seeds."""
-    taken = found.select(F.pmod("seed", F.lit(FILTER_SLOTS)).alias("slot")).distinct().toPandas()["slot"]
-    table = np.zeros(FILTER_SLOTS, bool)
-    table[taken.to_numpy(np.int64)] = True
-    return table
 
+class Passages:
+    """Passages of test items, found in a text by any seed they share with it."""
 
-def seed_hits(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """doc_id and seed, once per row of `docs`, for the seeds that may be an item's."""
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, item_ids: list[int | None], words: list[list[str]]):
+        self.item_ids, self.words = item_ids, words
         hashes = _Hashes()
-        for batch in batches:
-            found = []
-            for text in batch.column(1):
-                values = seeds(split_words(text.as_py()), hashes)
-                found.append(np.unique(values[table[values % FILTER_SLOTS]]))
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["doc_id", "seed"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, seed long")
-
-
-def passages_around_seeds(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """The stretches of each document around its seeds: doc_id, start (in words), words, seeds.
-
-    A stretch reaches a passage's length to both sides of a seed, and half more for insertions;
-    stretches that overlap are joined, and long ones cut with that much overlap.
-    """
-    reach = PASSAGE_WORDS * 3 // 2
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = split_words(text.as_py())
-                values = seeds(words, hashes)
-                places = np.flatnonzero(table[values % FILTER_SLOTS])
-                while len(places):
-                    # Seeds within one reach of the first share its stretch.
-                    near = places[places < places[0] + reach]
-                    start = max(0, int(near[0]) - reach)
-                    rows.append((doc_id, start, words[start:int(near[-1]) + reach], np.unique(values[near]).tolist()))
-                    places = places[len(near):]
-            ids, starts, parts, found = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.list_(pa.string())),
-                 pa.array(found, pa.list_(pa.int64()))], ["doc_id", "start", "words", "seeds"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start long, words array<string>, seeds array<long>")
+        hashed = [hashes.of(w) for w in words]
+        found = [np.unique(seeds(h)) for h in hashed]
+        every = np.concatenate([np.empty(0, np.int64), *found])
+        order = np.argsort(every, kind="stable")
+        self.seeds, self.owners = every[order], np.repeat(np.arange(len(words)), [len(f) for f in found])[order]
+        self.slots = np.zeros(FILTER_SLOTS, bool)
+        self.slots[every % FILTER_SLOTS] = True
+        self.hashed = np.concatenate([np.empty(0, np.uint64), *hashed])
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def shared(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passage and place in the text of every seed that both hold, in this order."""
+        values = seeds(hashed)
+        places = np.flatnonzero(self.slots[values % FILTER_SLOTS])
+        first, last = (np.searchsorted(self.seeds, values[places], side) for side in ("left", "right"))
+        counts = last - first
+        at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        owners, places = self.owners[at], np.repeat(places, counts)
+        order = np.lexsort((places, owners))
+        return owners[order], places[order]
+
+    def common_words(self, passages: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+        """How many words of each passage occur anywhere in the text: no alignment can match more."""
+        lengths = self.lengths[passages]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[passages] - ends + lengths, lengths)
+        return np.add.reduceat(np.isin(self.hashed[at], hashed), ends - lengths, dtype=np.int64)
+
+    def stretches(self, hashed: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int]]:
+        """Passage, start and end of the stretches of a text that may hold the passage.
+
+        A stretch reaches a passage's length to both sides of a shared seed, and half
+        more for insertions.  Only those that lack too many of the passage's words are left out.
+        """
+        owners, places = self.shared(hashed)
+        if not len(owners):
+            return
+        reach = PASSAGE_WORDS * 3 // 2
+        passages, firsts = np.unique(owners, return_index=True)
+        enough = self.common_words(passages, hashed) >= least_score * self.lengths[passages]
+        lasts = np.append(firsts[1:], len(places))
+        for passage, first, last in zip(passages[enough], firsts[enough], lasts[enough]):
+            near = places[first:last]
+            while len(near):
+                # Seeds within one reach of the first share its stretch.
+                size = int(np.searchsorted(near, near[0] + reach))
+                start, end = max(0, int(near[0]) - reach), int(near[size - 1]) + reach
+                if self.common_words(np.array([passage]), hashed[start:end])[0] >= least_score * self.lengths[passage]:
+                    yield int(passage), start, end
+                near = near[size:]
+
+    def find(self, texts: Iterable[str | None], hashes: _Hashes, least_score: float) -> Iterator[tuple[int, int | None, float, int]]:
+        """Number of the text, item_id, score and end_word of every alignment that scores enough."""
+        # Equal stretches are aligned once for all places they stand at.
+        waiting: dict[tuple, list[tuple[int, int]]] = {}
+
+        def aligned() -> Iterator[tuple[int, int | None, float, int]]:
+            if waiting:
+                scores, ends = align([self.words[p] for p, _ in waiting], [w for _, w in waiting])
+                for (passage, _), at, score, end in zip(waiting, waiting.values(), scores.tolist(), ends.tolist()):
+                    if score >= least_score:
+                        yield from ((row, self.item_ids[passage], score, start + end) for row, start in at)
+                waiting.clear()
+
+        for row, text in enumerate(texts):
+            words = split_words(text)
+            for passage, start, end in self.stretches(hashes.of(words), least_score):
+                waiting.setdefault((passage, tuple(words[start:end])), []).append((row, start))
+                if len(waiting) >= ALIGNED_PAIRS:
+                    yield from aligned()
+        yield from aligned()
+
+
+def held_passages(benchmark: DataFrame) -> Iterator[Passages]:
+    """All passages of the items, in parts that fit into a worker's memory."""
+    checkpoint_root(benchmark.sparkSession)
+    items = reliable_checkpoint(item_passages(benchmark).distinct())
+    parts = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // HELD_WORDS)
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part).toArrow()
+        yield Passages(rows["item_id"].to_pylist(), rows["words"].to_pylist())
 
 
 def align(passages: list[list[str]], stretches: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,49 +189,31 @@ def align(passages: list[list[str]], stretches: list[list[str]]) -> tuple[np.nda
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents that contain a test item: doc_id, item_id, score and end_word.
 
-    Seeds are word n-grams that occur in few documents for their passage:
-    rarity is judged against the passage's other seeds, so an item that leaked
-    into very many documents still has seeds.  Stretches around a seed are aligned
-    with the passage; the best alignment per document and item is returned if
+    Every stretch of a document that shares a seed (a word n-gram) with a passage
+    is aligned with it, however common the seed, unless it lacks too many of the
+    passage's words to score enough; the best alignment per document and item is returned if
     its score reaches `least_score` of a full copy's.  Items with fewer words than a seed
     cannot be found; null texts count as empty, rows without id are found under a null doc_id.
     """
-    checkpoint_root(docs.sparkSession)
-    items = reliable_checkpoint(item_seeds(benchmark))
-    item_words = items.select("item_id", "passage", F.col("words").alias("item_words"))
-    every = items.select("item_id", "passage", F.explode("seeds").alias("seed"))
-    # Written tables are computed once and have a known size, by which Spark chooses the joins.
-    folder = new_run_dir(docs.sparkSession, "contamination")
-    seed_hits(docs, slots(every)).write.parquet(f"{folder}/hits.parquet")
-    hits = docs.sparkSession.read.parquet(f"{folder}/hits.parquet")
-    counted = every.join(hits.groupBy("seed").agg(F.count("*").alias("documents")), "seed")
-    usual = counted.groupBy("item_id", "passage").agg(F.percentile("documents", F.lit(0.25)).alias("usual"))
-    rare = reliable_checkpoint(
-        counted.join(usual, ["item_id", "passage"])
-        .where(F.col("documents") <= F.greatest(F.col("usual") * COMMON_FACTOR, F.lit(RARE_DOCUMENTS)))
-        .select("seed", "item_id", "passage"))
-
-    hits.join(rare, "seed", "left_semi").select(F.col("doc_id").alias("hit_id")).distinct().write.parquet(f"{folder}/suspects.parquet")
-    suspects = docs.sparkSession.read.parquet(f"{folder}/suspects.parquet")
-    suspected = docs.select(F.col("doc_id").cast("long"), "text").join(suspects, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
-    stretches = passages_around_seeds(suspected, slots(rare))
-    pairs = (stretches.select("doc_id", "start", "words", F.explode("seeds").alias("seed")).join(rare, "seed")
-             .groupBy("doc_id", "start", "item_id", "passage").agg(F.any_value("words").alias("words"))
-             .join(item_words, ["item_id", "passage"]))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ALIGNED_PAIRS):
-                batch = whole.slice(at, ALIGNED_PAIRS)
-                scores, ends = align(batch["item_words"].to_pylist(), batch["words"].to_pylist())
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, item_id long, score double, end_word long"
+
+    def search(passages: Passages) -> DataFrame:
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = _Hashes()
+            for batch in batches:
+                found = list(passages.find((t.as_py() for t in batch.column(1)), hashes, least_score))
+                numbers, items, scores, ends = zip(*found) if found else ((),) * 4
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["item_id"], pa.array(scores.astype(np.float64)),
-                     pa.array(ends + batch["start"].to_numpy())], ["doc_id", "item_id", "score", "end_word"])
+                    [batch.column(0).take(pa.array(numbers, pa.int64())), pa.array(items, pa.int64()),
+                     pa.array(scores, pa.float64()), pa.array(ends, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
+
+        return rows.mapInArrow(find, schema)
 
-    aligned = (pairs.select("doc_id", "item_id", "start", "words", "item_words")
-               .mapInArrow(compare, "doc_id long, item_id long, score double, end_word long"))
-    best = aligned.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("score", -F.col("end_word"))).alias("best"))
+    aligned = docs.sparkSession.createDataFrame([], schema)
+    for passages in held_passages(benchmark):
+        aligned = aligned.union(search(passages))
+    best = aligned.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("end_word"))).alias("best"))
     return best.select("doc_id", "item_id", "best.score", (-F.col("best.col2")).alias("end_word"))
 
 

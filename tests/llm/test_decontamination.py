@@ -60,6 +60,22 @@ def test_copies_and_edited_copies_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in expected}
 
 
+def test_an_edited_copy_in_many_documents_is_found_beside_a_verbatim_one(spark, monkeypatch):
+    rng = random.Random(3)
+    text = lambda n: [rng.choice(VOCABULARY) for _ in range(n)]
+    item = text(38)
+    changed = [f"new{i}" if i in (5, 14, 22, 31) else w for i, w in enumerate(item)]
+    docs = [(0, " ".join(text(50) + item))] + [(i, " ".join(text(50) + changed + text(i % 3))) for i in range(1, 31)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(text(40)))], "item_id long, text string")
+    expected = sorted((i, 1, 88, 1 if i == 0 else pytest.approx(30 / 38)) for i in range(31))
+    found = lambda: sorted((r.doc_id, r.item_id, r.end_word, r.score) for r in dc.contaminated(frame, benchmark).collect())
+    assert found() == expected
+    # The same in several passes over the items.
+    monkeypatch.setattr(dc, "HELD_WORDS", 20)
+    assert found() == expected
+
+
 def test_odd_rows(spark):
     leak = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(None, leak), (1, None), (2, ""), (3, leak), (3, leak), (4, (leak + " filler ") * 5000)],
