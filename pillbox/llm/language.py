@@ -8,15 +8,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pillbox.llm.sampling import bounded_sample, in_fold
+from pillbox.llm.sampling import bounded_sample_per_label, in_fold
 
 UNDETERMINED = "und"
-# At most about so many labelled documents are learned from, and so many of
-# their most frequent (language, word) pairs are kept.
+# At most about so many labelled documents of each language are learned from, and
+# so many of its most frequent words are kept.
 SAMPLE_DOCUMENTS = 20_000
 KNOWN_WORDS = 30_000
 LONGEST_GRAM = 5
@@ -106,7 +106,7 @@ class _Seen(dict):
 
 
 def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id") -> LanguageModel:
-    """Learn from a bounded sample of the rows with a label."""
+    """Learn from a bounded sample of each language's rows, so rare languages are learned too."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -117,10 +117,13 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lan
         yield pa.RecordBatch.from_arrays([pa.array(labels, pa.string()), pa.array(words, pa.string()),
                                           pa.array(counts.values(), pa.int64())], ["label", "word", "n"])
 
-    sample = bounded_sample(labelled.where(F.col(label_column).isNotNull()), id_column, SAMPLE_DOCUMENTS)
+    sample = bounded_sample_per_label(labelled.select(id_column, text_column, label_column), id_column, label_column, SAMPLE_DOCUMENTS)
+    # The sample bounds how many words a language has here, whatever the size of the table.
+    by_frequency = Window.partitionBy("label").orderBy(F.desc("n"), "word")
     rows = (sample.select(text_column, label_column).mapInArrow(count, "label string, word string, n long")
             .groupBy("label", "word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "label", "word").limit(KNOWN_WORDS).collect())
+            .withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") <= KNOWN_WORDS)
+            .orderBy("label", "place").collect())
     counts = defaultdict(dict)
     for r in rows:
         counts[r.label][r.word] = r.n

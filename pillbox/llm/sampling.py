@@ -15,6 +15,13 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows if share == 1.0 else rows.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < int(share * HASH_RANGE))
 
 
+def bounded_sample_per_label(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """About `most` rows at most of each label, chosen by a hash of `key`: rare labels
+    keep all of their rows.  Rows without a label are left out."""
+    shares = rows.groupBy(label).agg((F.lit(most * HASH_RANGE) / F.count("*")).alias("_share"))
+    return rows.join(F.broadcast(shares), label).where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < F.col("_share")).drop("_share")
+
+
 def in_fold(key: str, folds: int, fold: int):
     """Whether the CRC-32 of a key's text falls into one fold; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))

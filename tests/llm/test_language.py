@@ -42,6 +42,19 @@ def test_odd_rows_and_other_columns(spark):
     assert sorted(r.score for r in kept.collect()) == [1, 3, 4]
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 100)
+    monkeypatch.setattr(language, "KNOWN_WORDS", 40)
+    # Made-up words: 50 of the large language, 30 of the rare one.
+    rows = [(i, " ".join(f"{'abcde'[(i + k) % 5]}{'fghijklmno'[(i // 5 + k) % 10]}ing" for k in range(20)), "aa") for i in range(3000)]
+    rare = [f"{a}{b}ung" for a in "pqrst" for b in "uvwxyz"]
+    rows += [(5000 + i, " ".join(rare), "bb") for i in range(6)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"]
+    assert set(rare) <= set(model.words) and len(model.words) == 70
+    assert [model.predict(t)[0] for t in (rows[0][1], rare[0])] == ["aa", "bb"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.fit(docs)).first().lang_pred == "und"
