@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pillbox.lineage import reliable_checkpoint
 from pillbox.session import checkpoint_root
@@ -152,13 +153,27 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
+def with_fingerprint(docs: DataFrame) -> DataFrame:
+    """The documents with their fingerprints in a last column, _fingerprint."""
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [fingerprint(t.as_py()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(values, pa.int64())], [*batch.schema.names[1:], "_fingerprint"])
+
+    return docs.select(F.col("text").cast("binary").alias("_bytes"), *docs.columns).mapInArrow(
+        compute, StructType(docs.schema.fields + [StructField("_fingerprint", LongType())]))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group stays, the one with the smallest id; rows that
-    repeat both its id and text go too.  Groups without ids keep each different text."""
+    repeat both its id and text go too.  Groups without ids keep each different text,
+    and a text whose id also stands at a dropped one stays."""
     found = near_duplicates(docs)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    return (docs.join(others, "doc_id", "left_anti")
-            .withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+    others = found.where("doc_id != component_id").select("doc_id", "fingerprint").distinct()
+    rows = with_fingerprint(docs)
+    return (rows.join(others, (rows["doc_id"] == others["doc_id"]) & (rows["_fingerprint"] == others["fingerprint"]), "left_anti")
+            .withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

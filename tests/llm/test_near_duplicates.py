@@ -81,3 +81,11 @@ def test_documents_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_text_stays_when_its_id_also_stands_at_a_duplicate(spark):
+    rows = [(1, "one text about the weather of today"), (2, "one text about the weather of today"), (2, "quite another story with no copy anywhere")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = nd.drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
