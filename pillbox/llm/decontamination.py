@@ -218,9 +218,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no test item; rows without id always stay."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no test item; each row is judged by its own text, with or without id."""
+
+    def clean(passages: Passages):
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = _Hashes()
+            for batch in batches:
+                stays = np.ones(batch.num_rows, bool)
+                stays[[row for row, *_ in passages.find((t.as_py() for t in batch["text"]), hashes, LEAST_SCORE)]] = False
+                yield batch.filter(pa.array(stays))
+
+        return keep
+
+    kept = docs
+    for passages in held_passages(benchmark):
+        kept = kept.mapInArrow(clean(passages), docs.schema)
+    return kept
 
 
 def contamination_job(spark: SparkSession, sf_dir: str) -> DataFrame:

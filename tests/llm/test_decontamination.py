@@ -86,3 +86,7 @@ def test_odd_rows(spark):
     assert dc.contaminated(docs.limit(0), benchmark).count() == 0
     assert dc.contaminated(docs, benchmark.limit(0)).count() == 0
     assert dc.drop_contaminated(docs, benchmark.limit(0)).count() == 6
+    # Rows without id go too if they hold an item.
+    more = docs.union(spark.createDataFrame([(None, "nothing of it")], docs.schema))
+    assert sorted(((r.doc_id, r.text) for r in dc.drop_contaminated(more, benchmark).collect()), key=str) == [
+        (1, None), (2, ""), (None, "nothing of it")]
