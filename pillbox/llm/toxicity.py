@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from pillbox.llm.sampling import bounded_sample, in_fold
 
-# Words per window and between the starts of windows, which overlap.
-WINDOW, STEP = 64, 48
+# Words per window and between the starts of windows: any 32 words in a row lie whole in one.
+WINDOW, STEP = 64, 32
 # Vector sizes of words, trigrams, each direction's state and the attention layer.
 WORD_SIZE, GRAM_SIZE, STATE_SIZE, ATTENTION_SIZE = 8, 8, 8, 8
 # At most about so many clean and so many toxic labelled documents, and only
