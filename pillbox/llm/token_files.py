@@ -40,8 +40,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.id_encoder(tokenizer)
-        width = 2 if max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
+        width = tokens.id_width(tokenizer) if end_id < 1 << 16 else 4
+        encode = tokens.id_encoder(tokenizer, width).encode
         system, path = open_fs(folder)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
@@ -58,10 +58,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             for batch in chain([first], batches):
                 starts = []
                 for text in batch.column(1):
-                    ids = np.frombuffer(encoder.encode(text.as_py()), "<u4")
-                    ids_out.write(ids.astype(f"<u{width}").tobytes() + end)
+                    ids = encode(text.as_py())
+                    ids_out.write(ids + end)
                     starts.append(length)
-                    length += len(ids) + 1
+                    length += len(ids) // width + 1
                 documents += batch.num_rows
                 offsets_out.write(np.array(starts, "<i8").tobytes())
                 doc_ids_out.write(batch.column(0).fill_null(NULL_ID).to_numpy().astype("<i8").tobytes())

@@ -14,10 +14,10 @@ import functools
 import operator
 import os
 import re
-from array import array
 from collections import Counter
-from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -26,8 +26,10 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 
 # Entries a worker keeps (about 200 bytes each) and the longest string worth
 # keeping; the cache only saves time, never changes a result.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
 CACHED_LENGTH = 64
+# Stands between strings that are encoded together: it becomes a byte that UTF-8 never uses.
+SEPARATOR = "\udcff"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -43,55 +45,108 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class Encoder:
-    """Turns texts into values per pre-token.
+def name_of(pre_token: str) -> str:
+    """A pre-token's name in the cache: a word loses the space before it, all else gets
+    one more.  So what stands between two spaces of a text is its own name."""
+    return pre_token[1:] if pre_token[0] == " " and not pre_token.isspace() else " " + pre_token
+
+
+def pre_token_of(name: str) -> str:
+    return name[1:] if name[0] == " " else " " + name
 
-    `of_ids` gives the stored value of a list of ids, `join` puts the values
-    of consecutive pieces together, and `look_up` does so for a list of words
-    and the dictionary of their values.
-    """
 
-    def __init__(self, path: str, of_ids: Callable, join: Callable, look_up: Callable):
+class Encoder:
+    """Turns texts into values; subclasses say what is kept of the ids."""
+
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.of_ids, self.join, self.look_up = of_ids, join, look_up
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added))) if added else None
         self.known_chars: set[str] = set()
         self.odd_chars: set[str] = set()
         self.symbols = byte_symbols()
-        self.words = _Words(self)
+        # Values of pre-tokens, and of all that stands between two spaces, by name.
+        self.values: dict = {}
+
+    def of_ids(self, ids: list[int], bounds: list[int]) -> list:
+        """The values of the parts of `ids` between consecutive bounds."""
+        raise NotImplementedError
+
+    def join(self, values: list):
+        """The value of consecutive pieces."""
+        raise NotImplementedError
+
+    def of_names(self, names: list[str]):
+        """The value of a text from the names of its pre-tokens."""
+        return self.join(self.look_up(names))
 
     def whole(self, text: str):
         """The value of a text by the library alone."""
-        return self.of_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.of_ids(ids, [0, len(ids)])[0]
 
     def encode(self, text: str | None):
         """The value of a text (null: as empty), equal to `whole`."""
         if not text:
-            return self.of_ids([])
+            return self.join([])
         chars = set(text)
         if not self._plain(text, chars):
             return self.whole(text)
         # A text may be cut before any space but one between white space and
         # white space (or an end), where neighbours share a pre-token.
         if text[0] == " " or text[-1] == " " or any(f" {c}" in text for c in chars if c.isspace()):
-            return self.split(text)
-        first, *rest = text.split(" ")
-        return self.join([self.split(first), self.look_up(rest, self.words)])
-
-    def split(self, text: str):
-        """The value of a plain text through its pre-tokens."""
-        words = self.words
-        return self.join([words[p[1:]] if p[0] == " " and p[1:].isalpha() else self.piece(p)
-                          for p in PRE_TOKEN.findall(text)])
+            names = list(map(name_of, PRE_TOKEN.findall(text)))
+        else:
+            first, *names = text.split(" ")
+            names[:0] = map(name_of, PRE_TOKEN.findall(first))
+        value = self.of_names(names)
+        if len(self.values) > CACHE_ENTRIES:
+            # The latest half goes: frequent words were met early.
+            for name in list(self.values)[CACHE_ENTRIES // 2:]:
+                del self.values[name]
+        return value
 
-    def piece(self, pre_token: str):
-        """The value of one pre-token."""
-        symbols = pre_token.encode().decode("latin-1").translate(self.symbols)
-        return self.of_ids([t.id for t in self.model.tokenize(symbols)])
+    def look_up(self, names: list[str]) -> list:
+        """The values of names, new ones included."""
+        found = list(map(self.values.get, names))
+        missing = [i for i, value in enumerate(found) if value is None]
+        if missing:
+            new = {names[i] for i in missing}
+            self.learn(new)
+            for i in missing:
+                found[i] = self.values[names[i]]
+            self.forget_long(new)
+        return found
+
+    def forget_long(self, names: set[str]) -> None:
+        for name in names:
+            if len(name) > CACHED_LENGTH:
+                del self.values[name]
+
+    def learn(self, names: set[str]) -> None:
+        """Find the values of `names`; the BPE runs once for each new pre-token in them."""
+        pre_tokens = {n for n in names if n[0] == " " or n.isalpha()}
+        mixed = list(names - pre_tokens)
+        parts: list[list[str]] = []
+        for p in PRE_TOKEN.findall("".join(" " + n for n in mixed)):
+            if p[0] == " ":
+                parts.append([])
+            parts[-1].append(name_of(p))
+        extra = {p for ps in parts for p in ps}.difference(self.values, pre_tokens)
+        new = [*pre_tokens, *extra]
+        joined = SEPARATOR.join(map(pre_token_of, new)).encode("utf-8", "surrogateescape").decode("latin-1").translate(self.symbols)
+        ids: list[int] = []
+        bounds = [0]
+        for symbols in joined.split(self.symbols[0xFF]):
+            ids += [t.id for t in self.model.tokenize(symbols)]
+            bounds.append(len(ids))
+        self.values.update(zip(new, self.of_ids(ids, bounds)))
+        for name, ps in zip(mixed, parts):
+            self.values[name] = self.join([self.values[p] for p in ps])
+        self.forget_long(extra.difference(names))
 
     def _plain(self, text: str, chars: set[str]) -> bool:
         """Whether both pattern engines split the text alike and it holds no special string."""
@@ -106,43 +161,42 @@ class Encoder:
         return not (self.special and self.special.search(text))
 
 
-class _Words(dict):
-    """Values of a space followed by the text up to the next space."""
+class IdEncoder(Encoder):
+    """Values are ids as unsigned little-endian bytes, `width` (2 or 4) for each."""
 
-    def __init__(self, encoder: Encoder):
-        super().__init__()
-        self.encoder = encoder
+    def __init__(self, path: str, width: int = 4):
+        super().__init__(path)
+        self.width = width
 
-    def __missing__(self, word: str):
-        value = self.encoder.piece(" " + word) if word.isalpha() else self.encoder.split(" " + word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[word] = value
-        return value
+    def of_ids(self, ids: list[int], bounds: list[int]) -> list[bytes]:
+        data = np.array(ids, f"<u{self.width}").tobytes()
+        return [data[self.width * a:self.width * b] for a, b in pairwise(bounds)]
 
+    def join(self, values: list[bytes]) -> bytes:
+        return b"".join(values)
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
 
+class CountEncoder(Encoder):
+    """Values are numbers of ids: the ids themselves are not kept."""
 
-def _all_ids(words: list[str], ids: dict[str, bytes]) -> bytes:
-    return b"".join(map(ids.__getitem__, words))
+    def of_ids(self, ids: list[int], bounds: list[int]) -> list[int]:
+        return [b - a for a, b in pairwise(bounds)]
 
+    def join(self, values: list[int]) -> int:
+        return sum(values)
 
-def _weighted_counts(words: list[str], counts: dict[str, int]) -> int:
-    """The frequencies of a text's words joined to the token count of each."""
-    frequencies = Counter(words)
-    return sum(map(operator.mul, frequencies.values(), map(counts.__getitem__, frequencies)))
+    def of_names(self, names: list[str]) -> int:
+        """The frequencies of a text's pre-tokens joined to the token count of each."""
+        frequencies = Counter(names)
+        return sum(map(operator.mul, frequencies.values(), self.look_up(list(frequencies))))
 
 
-@functools.cache
-def id_encoder(path: str) -> Encoder:
-    """This Python process's encoder to ids as unsigned 32-bit little-endian bytes."""
-    return Encoder(path, _id_bytes, b"".join, _all_ids)
+# The encoders of this Python process, by their arguments.
+id_encoder = functools.cache(IdEncoder)
+count_encoder = functools.cache(CountEncoder)
 
 
 @functools.cache
-def count_encoder(path: str) -> Encoder:
-    """This Python process's encoder to the number of ids, which keeps no ids."""
-    return Encoder(path, len, sum, _weighted_counts)
+def id_width(path: str) -> int:
+    """The bytes that every id of a vocabulary fits in: 2 or 4."""
+    return 2 if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else 4

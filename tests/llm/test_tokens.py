@@ -44,9 +44,15 @@ def test_cached_ids_equal_the_librarys(path, expected):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+def test_ids_in_two_bytes(path, expected):
+    encoder = tokens.id_encoder(path, tokens.id_width(path))
+    for text, ids in zip(TEXTS, expected):
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == ids
+
+
 def test_a_full_cache_changes_nothing(path, expected, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_ENTRIES", 2)
-    encoder = tokens.Encoder(path, len, sum, tokens._weighted_counts)
+    encoder = tokens.CountEncoder(path)
     assert [encoder.encode(t) for t in TEXTS] == [len(ids) for ids in expected]
 
 
