@@ -181,10 +181,13 @@ class Tables(dict):
     changed store to the next job without mutating anything.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, root: str | None = None, issued: dict[str, int] | None = None,
+                 **frames: DataFrame):
         super().__init__(**frames)
         self.spark = spark
         self.root = root
+        # The last key ever issued per key column, where it is known: rows may have been removed since.
+        self.issued = dict(issued or {})
 
     def __missing__(self, name: str) -> DataFrame:
         if self.root is None:
@@ -204,7 +207,7 @@ class Tables(dict):
         return df
 
     def replaced(self, **frames: DataFrame) -> "Tables":
-        out = Tables(self.spark, self.root, **self)
+        out = Tables(self.spark, self.root, self.issued, **self)
         out.update(frames)
         return out
 

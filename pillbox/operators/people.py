@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from ..catalog import DOCUMENTS, Tables
 from ..functions.text import is_valid_phone
 from ..functions.time import add_elapsed, elapsed_is_valid
+from ..lineage import reliable_checkpoint
 from ..sources import requests as rq
-from .ids import assign_ids, table_high_water
+from .ids import assign_ids, assign_several, last_key
+from .relational import keep_matching
 
 PERSON_KEY = ["last_name", "first_name", "middle_name", "birth_date", "phone"]
 BAD_INPUT, NOT_NULL, CHECK, UNIQUE, FOREIGN_KEY, NO_ROW = "22P02", "23502", "23514", "23505", "23503", "P0001"
@@ -72,15 +74,21 @@ def resolve_first_claims(df: DataFrame, key: list[str], pre_error: str, post_err
     request is a duplicate when its key exists in `existing` or an earlier
     request with the key was accepted.  The accepted request of a key is the
     earliest one passing every other check, which one grouping finds.
+
+    Only the existing rows whose key has the hash of a requested key are compared, so
+    the values of a large table are not shuffled for a batch.
     """
-    exists = existing.select(*key).distinct().withColumn("_exists", F.lit(True))
+    df = reliable_checkpoint(df.withColumn("_hash", F.xxhash64(*key)))
+    named = existing.select(*key, F.xxhash64(*key).alias("_hash"))
+    exists = (keep_matching(named, df.select("_hash"), "_hash").select(*key).distinct()
+              .withColumn("_exists", F.lit(True)))
     df = df.join(exists, key, "left")
     eligible = F.col(pre_error).isNull() & F.col("_exists").isNull() & F.col(post_error).isNull()
     winners = df.where(eligible).groupBy(*key).agg(F.min("request_id").alias("_winner"))
     df = df.join(winners, key, "left")
     duplicate = F.col("_exists").isNotNull() | (F.col("_winner") < F.col("request_id"))
     code = F.coalesce(F.col(pre_error), F.when(duplicate, F.lit(UNIQUE)), F.col(post_error))
-    return df.withColumn("error_code", code).drop("_exists", "_winner")
+    return df.withColumn("error_code", code).drop("_exists", "_winner", "_hash")
 
 
 def create_buyers(requests: DataFrame, tables: Tables) -> Change:
@@ -89,11 +97,10 @@ def create_buyers(requests: DataFrame, tables: Tables) -> Change:
     pre = first_error(*person_field_errors(~F.col("discount_pct__ok")),
                       (F.col("discount_pct") <= 0, CHECK))
     req = req.withColumn("_pre", pre).withColumn("_post", F.lit(None).cast("string"))
-    persons = tables["persons"]
-    df = resolve_first_claims(req, PERSON_KEY, "_pre", "_post", persons).persist()
+    df = reliable_checkpoint(resolve_first_claims(req, PERSON_KEY, "_pre", "_post", tables["persons"]))
     accepted = df.where(F.col("error_code").isNull())
-    accepted = assign_ids(accepted, "request_id", table_high_water(persons, "person_id"), "person_id")
-    accepted = assign_ids(accepted, "request_id", table_high_water(tables["buyers"], "buyer_id"), "buyer_id")
+    accepted = assign_several(accepted, "request_id", {
+        "person_id": last_key(tables, "persons", "person_id"), "buyer_id": last_key(tables, "buyers", "buyer_id")})
     ids = accepted.select("request_id", "person_id", "buyer_id")
     outcomes = df.join(ids, "request_id", "left").select(
         "request_id", status(F.col("error_code")).alias("status"), "error_code", "person_id", "buyer_id")
@@ -112,11 +119,11 @@ def create_staff(requests: DataFrame, tables: Tables) -> Change:
                        (F.col("title_id").isNull() | F.col("personal_code").isNull(), NOT_NULL),
                        (F.col("_title_ok").isNull(), FOREIGN_KEY))
     req = req.withColumn("_pre", pre).withColumn("_post", post)
-    df = resolve_first_claims(req, PERSON_KEY, "_pre", "_post", tables["persons"]).persist()
+    df = reliable_checkpoint(resolve_first_claims(req, PERSON_KEY, "_pre", "_post", tables["persons"]))
     accepted = df.where(F.col("error_code").isNull())
-    accepted = assign_ids(accepted, "request_id", table_high_water(tables["persons"], "person_id"), "person_id")
-    accepted = assign_ids(accepted, "request_id", table_high_water(tables["staff"], "staff_id"), "staff_id")
-    accepted = assign_ids(accepted, "request_id", table_high_water(tables["staff"], "passport_id"), "passport_id")
+    accepted = assign_several(accepted, "request_id", {
+        "person_id": last_key(tables, "persons", "person_id"), "staff_id": last_key(tables, "staff", "staff_id"),
+        "passport_id": last_key(tables, "staff", "passport_id")})
     ids = accepted.select("request_id", "person_id", "staff_id", "passport_id")
     outcomes = df.join(ids, "request_id", "left").select(
         "request_id", status(F.col("error_code")).alias("status"), "error_code", "person_id", "staff_id",
@@ -165,7 +172,7 @@ def remove_buyers(requests: DataFrame, tables: Tables) -> Change:
                        (F.col("_buyer").isNull() | repeat_after_accept, NO_ROW),
                        (blocked, FOREIGN_KEY))
     df = df.withColumn("error_code", code).withColumn("_person_removed", F.col("error_code").isNull() & person_goes)
-    df = df.persist()
+    df = reliable_checkpoint(df)
     outcomes = df.select("request_id", status(F.col("error_code")).alias("status"), "error_code",
                          F.coalesce(F.col("_person_removed"), F.lit(False)).alias("person_removed"))
     removed = df.where(F.col("error_code").isNull())
@@ -216,7 +223,8 @@ def remove_staff(requests: DataFrame, tables: Tables) -> Change:
                       F.when(blocked, F.lit(FOREIGN_KEY)),
                       F.when(~is_first, F.lit(NO_ROW)))
     df = df.withColumn("error_code", code).withColumn(
-        "_person_removed", F.col("error_code").isNull() & F.coalesce(takes_person & ~blocked, F.lit(False))).persist()
+        "_person_removed", F.col("error_code").isNull() & F.coalesce(takes_person & ~blocked, F.lit(False)))
+    df = reliable_checkpoint(df)
     outcomes = df.select("request_id", status(F.col("error_code")).alias("status"), "error_code",
                          F.coalesce(F.col("_person_removed"), F.lit(False)).alias("person_removed"))
     removed = df.where(F.col("error_code").isNull())
@@ -234,9 +242,9 @@ def open_shifts(requests: DataFrame, tables: Tables) -> Change:
     code = first_error((~F.col("fields_ok"), BAD_INPUT),
                        (F.col("staff_id").isNull() | F.col("started_at").isNull(), NOT_NULL),
                        (F.col("_staff").isNull(), FOREIGN_KEY))
-    df = df.withColumn("error_code", code).persist()
+    df = reliable_checkpoint(df.withColumn("error_code", code))
     accepted = assign_ids(df.where(F.col("error_code").isNull()), "request_id",
-                          table_high_water(tables["shifts"], "shift_id"), "shift_id")
+                          last_key(tables, "shifts", "shift_id"), "shift_id")
     outcomes = df.join(accepted.select("request_id", "shift_id"), "request_id", "left").select(
         "request_id", status(F.col("error_code")).alias("status"), "error_code", "shift_id",
         F.when(F.col("fields_ok"), F.col("staff_id")).alias("staff_id"),
@@ -256,8 +264,8 @@ def close_shifts(requests: DataFrame, tables: Tables) -> Change:
     df = req.join(shifts, "shift_id", "left")
     code = first_error((~F.col("fields_ok") | F.col("shift_id").isNull() | ~elapsed_is_valid(F.col("elapsed")),
                         BAD_INPUT))
-    df = df.withColumn("error_code", code).withColumn(
-        "ended_at", F.when(F.col("error_code").isNull(), add_elapsed(F.col("started_at"), F.col("elapsed")))).persist()
+    df = reliable_checkpoint(df.withColumn("error_code", code).withColumn(
+        "ended_at", F.when(F.col("error_code").isNull(), add_elapsed(F.col("started_at"), F.col("elapsed")))))
     outcomes = df.select("request_id", status(F.col("error_code")).alias("status"), "error_code",
                          F.when(F.col("fields_ok"), F.col("shift_id")).alias("shift_id"), "ended_at")
     last = (df.where(F.col("error_code").isNull() & F.col("started_at").isNotNull())

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import SPECS, STORED_TABLES, Tables
+from ..lineage import reliable_checkpoint
+from .ids import with_positions
 
 
 def scan_table(tables: Tables, name: str) -> DataFrame:
@@ -79,12 +81,15 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def sort_keys(column: str, ties: list[str]) -> list[Column]:
     """Sort order of a list header: numbers by value, then other text by its
     lower-cased form (code-point order), then nulls, then the tie columns."""
-    text = F.trim(F.col(column).cast("string"))
+    text = F.regexp_replace(F.col(column).cast("string"), r"(?U)^\s+|\s+$", "")
     is_number = text.rlike(NUMBER_PATTERN)
+    # Doubles hold any size of number; numbers that are one double are told apart as decimals.
     number = F.when(is_number, text.try_cast("double"))
+    exact = F.when(is_number, text.try_cast("decimal(38,12)"))
     group = F.when(F.col(column).isNull(), 2).when(is_number, 0).otherwise(1)
     lowered = F.when(group == 1, F.lower(F.col(column).cast("string")))
-    return [group.asc(), number.asc_nulls_last(), lowered.asc_nulls_last(), *[F.col(t).asc() for t in ties]]
+    return [group.asc(), number.asc_nulls_last(), exact.asc_nulls_last(), lowered.asc_nulls_last(),
+            *[F.col(t).asc() for t in ties]]
 
 
 def sort_rows(df: DataFrame, column: str, ties: list[str]) -> DataFrame:
@@ -93,12 +98,23 @@ def sort_rows(df: DataFrame, column: str, ties: list[str]) -> DataFrame:
 
 
 def sort_positions(df: DataFrame, column: str, ties: list[str], out: str = "sort_pos") -> DataFrame:
-    """Rows with their 1-based position in list-header order.
+    """Rows with their 1-based position in list-header order; `ties` must tell rows apart."""
+    return with_positions(df, sort_keys(column, ties), out)
 
-    Positions need one ordered pass, so this is meant for bounded lists such as
-    the catalogue; `sort_rows` is the scalable form when no position is needed.
+
+# Keys of at most this many rows are sent to every task: 8 bytes each, 16 MB in all.
+BROADCAST_KEYS = 2_000_000
+
+
+def keep_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of `df` whose value (a 64-bit number) is among `keys`.
+
+    The keys are counted first: few are broadcast, so that `df` is filtered where it is
+    read, and many are joined by a shuffle.
     """
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*sort_keys(column, ties))).cast("bigint"))
+    keys = reliable_checkpoint(keys.distinct())
+    few = keys.count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
 
 
 def first_per_key(df: DataFrame, key: str, order: str, columns: list[str] | None = None,

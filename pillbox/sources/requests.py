@@ -63,9 +63,11 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
 def is_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object, white space around it aside.
 
-    Between brackets, two objects in a row are no JSON and two with a comma are two entries."""
+    The readers stop at the end of a value, whatever follows.  So the text must be the only entry
+    of a list and a value of an object: nothing that may follow in one may follow in the other."""
     entries = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.json_object_keys(body).isNotNull() & (F.size(entries) == 1) & body.rlike(r"^\s*\{")
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return in_object.isNotNull() & (F.size(entries) == 1) & body.rlike(r"^\s*\{")
 
 
 # The JSON types that tell a number from its text and a list or object from text that looks like one.
@@ -100,11 +102,11 @@ def _typed(raw: Column, kind: str, native: Column) -> tuple[Column, Column]:
         return raw, F.lit(True)
     if kind in (ID_LIST, ID_LIST_NULLS):
         items = native
-        parsed = F.transform(items, lambda x: F.when(x.rlike(DIGITS_PATTERN), x.try_cast("bigint")))
+        parsed = F.transform(items, lambda x: F.when(x.rlike(INT_PATTERN), x.try_cast("bigint")))
+        # As for single ids, only a JSON number may be negative, not its text.
+        entries_ok = ~raw.contains('"-')
         if kind == ID_LIST:
-            entries_ok = F.forall(items, lambda x: x.isNotNull() & x.rlike(DIGITS_PATTERN))
-        else:
-            entries_ok = F.forall(items, lambda x: x.isNull() | x.rlike(DIGITS_PATTERN))
+            entries_ok = entries_ok & F.forall(items, lambda x: x.isNotNull())
         entries_ok = entries_ok & F.forall(
             F.arrays_zip(items.alias("i"), parsed.alias("p")),
             lambda z: z["i"].isNull() | z["p"].isNotNull())

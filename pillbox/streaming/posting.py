@@ -105,9 +105,9 @@ def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str,
     sold = sold_so_far(spark, out_dir, done)
     top_receipt, top_line = last_marks(spark, done, tables)
     current = tables.replaced(packs=apply_sold(tables["packs"], sold))
+    current.issued.update(receipt_id=top_receipt, line_id=top_line)
     batch = batch.persist()
-    result = post_sales(batch, current, arrival_order=True, receipt_high_water=top_receipt,
-                        line_high_water=top_line)
+    result = post_sales(batch, current, arrival_order=True)
     result.outcomes.write.parquet(f"{folder}/outcomes")
     result.receipts.write.parquet(f"{folder}/receipts")
     result.receipt_lines.write.parquet(f"{folder}/receipt_lines")

@@ -27,6 +27,9 @@ def test_sale_bodies(spark):
         (SALE % ('"-5"', "[1]"), "bad_field", None, None),
         (SALE % ("5", '"[1]"'), "bad_field", None, None),
         (SALE % ("5", '["x"]'), "bad_field", None, None),
+        (SALE % ("-5", '[-5,"6"]'), None, -5, [-5, 6]),
+        (SALE % ("5", '[1,"-5"]'), "bad_field", None, None),
+        *[(SALE % ("5", "[1]") + rest, "invalid_json", None, None) for rest in ("]", "],[", "],[{}", "}", ',"x":{}', "x")],
         (SALE % ("5", "[1]") + "\n", None, 5, [1]),
         (SALE % ("5", "[1]") + SALE % ("5", "[1]"), "invalid_json", None, None),
         (SALE % ("5", "[1]") + "," + SALE % ("5", "[1]"), "invalid_json", None, None),
