@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..catalog import SPECS, STORED_TABLES, TableSpec, Tables, children_of
 from ..functions.text import is_valid_phone
+from ..lineage import reliable_checkpoint
+from .relational import BROADCAST_KEYS
 
 NOT_NULL, CHECK, UNIQUE, FOREIGN_KEY = "23502", "23514", "23505", "23503"
 
@@ -66,25 +68,34 @@ def unique_sets(spec: TableSpec) -> list[tuple[str, ...]]:
     return [(spec.key,), *spec.uniques]
 
 
-def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows whose value of a unique set is shared with another row of the table.
+def rows_sharing_values(sets: list[DataFrame]) -> DataFrame:
+    """Rows that share their values with another row of the same set.
 
-    Groups are counted with one partial aggregate per set and joined back on
-    the set's columns; a group holding a large share of the table is split by
-    adaptive skew-join handling, not gathered in one task.  Rows with a null in
-    the set clash with nothing.
+    Each set has a `row_key` and the columns to compare; a null there equals
+    nothing.  Returns (set_no, row_key, first_key, group_size).
+
+    First only 64-bit hashes are counted, all sets in one aggregate.  The values
+    themselves are compared, as texts, for the rows whose hash repeats.  These and
+    their groups are stored before they are joined, so that the join can split a value
+    that very many rows share.
     """
-    out = []
-    for cols in unique_sets(spec):
-        rows = df.select(F.col(spec.key).alias("row_key"), *cols).where(
-            reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        groups = rows.groupBy(*cols).agg(F.min("row_key").alias("first_key"),
-                                         F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
-        hits = rows.join(groups, list(cols), "inner")
-        out.append(hits.select(F.lit(spec.name).alias("table_name"), "row_key", F.lit("unique").alias("rule"),
-                               F.lit(",".join(cols)).alias("column_name"), "first_key", "group_size",
-                               F.lit(UNIQUE).alias("error_code")))
-    return _union(out)
+    hashed = []
+    for i, rows in enumerate(sets):
+        values = [c for c in rows.columns if c != "row_key"]
+        rows = rows.dropna(subset=values)
+        hashed.append(rows.select(F.lit(i).alias("set_no"), "row_key", F.xxhash64(*values).alias("_hash"),
+                                  F.to_json(F.struct(*values)).alias("_value")))
+    repeated = reliable_checkpoint(_union(hashed).groupBy("set_no", "_hash").agg(F.count(F.lit(1)).alias("_rows"))
+                                   .where("_rows > 1").select("set_no", "_hash"))
+    few = repeated.count() <= BROADCAST_KEYS
+    alike = []
+    for i, rows in enumerate(hashed):
+        hashes = repeated.where(F.col("set_no") == i).select("_hash")
+        alike.append(rows.join(F.broadcast(hashes) if few else hashes, "_hash", "left_semi").drop("_hash"))
+    candidates = reliable_checkpoint(_union(alike))
+    groups = reliable_checkpoint(candidates.groupBy("set_no", "_value").agg(
+        F.min("row_key").alias("first_key"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    return candidates.join(groups, ["set_no", "_value"]).drop("_value")
 
 
 def foreign_key_violations(tables: Tables, spec: TableSpec) -> DataFrame | None:
@@ -113,7 +124,13 @@ def check_values(tables: Tables, names=STORED_TABLES) -> DataFrame:
 
 
 def check_unique(tables: Tables, names=STORED_TABLES) -> DataFrame:
-    return _union([unique_violations(tables[n], SPECS[n]) for n in names])
+    """Rows whose value of a unique column set is shared with another row of the table."""
+    sets = [(n, cols) for n in names for cols in unique_sets(SPECS[n])]
+    shared = rows_sharing_values([tables[n].select(F.col(SPECS[n].key).alias("row_key"), *cols) for n, cols in sets])
+    of_set = lambda texts: F.get(F.array(*map(F.lit, texts)), "set_no")
+    return shared.select(of_set([n for n, _ in sets]).alias("table_name"), "row_key", F.lit("unique").alias("rule"),
+                         of_set([",".join(cols) for _, cols in sets]).alias("column_name"), "first_key", "group_size",
+                         F.lit(UNIQUE).alias("error_code"))
 
 
 def check_foreign_keys(tables: Tables, names=STORED_TABLES) -> DataFrame:

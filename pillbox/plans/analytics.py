@@ -196,13 +196,15 @@ def shift_summary(tables: Tables) -> DataFrame:
 
 def weekly_demand(tables: Tables) -> tuple[DataFrame, dt.date | None]:
     """Packs sold per product and week (weeks start on Monday), zero weeks
-    filled in between a product's first sold week and the last week of the
-    history; also returns that last week."""
+    filled in between a product's first sold week and the last full week of the
+    history; also returns that last week.  A week that the history ends in the middle of is left out."""
     lines = sold_lines(tables).withColumn("week_start", F.date_trunc("week", "sold_at").cast("date"))
     weekly = lines.groupBy("product_id", "week_start").agg(F.count(F.lit(1)).alias("packs"))
-    last_week = weekly.agg(F.max("week_start")).first()[0]
-    if last_week is None:
+    last_day = tables["receipts"].agg(F.max(F.to_date("sold_at"))).first()[0]
+    if last_day is None:
         return weekly, None
+    last_week = last_day - dt.timedelta(days=(last_day.weekday() + 1) % 7 + 6)
+    weekly = weekly.where(F.col("week_start") <= F.lit(last_week))
     span = weekly.groupBy("product_id").agg(F.min("week_start").alias("first_week"))
     grid = span.select("product_id", F.explode(F.sequence("first_week", F.lit(last_week), F.expr("INTERVAL 7 DAYS")))
                        .alias("week_start"))
@@ -251,16 +253,19 @@ def demand_forecast(tables: Tables, alpha: float = 0.3, horizon_weeks: int = 4)
 def stock_movements(tables: Tables) -> DataFrame:
     """Packs received and sold per product and calendar day, and the net change.
 
-    A delivery counts on its delivered_on day for its pack's product; a
-    receipt line counts on its receipt's sale day.  Lines and deliveries of
-    unknown packs or receipts are left out.  Both sides are aggregated to one
-    row per (product, day) before they meet.
+    A pack is received once, on the day of its first delivery, and sold once, on
+    the day of its first sale, however often it is recorded, so that the net changes
+    add up to stock levels.  Unknown packs and receipts are left out.  Both
+    sides are aggregated to one row per (product, day) before they meet.
     """
     packs = tables["packs"].select("pack_id", "product_id")
-    received = (tables["deliveries"].select("pack_id", F.col("delivered_on").alias("day"))
-                .join(packs, "pack_id", "inner").groupBy("product_id", "day")
+    arrivals = tables["deliveries"].groupBy("pack_id").agg(F.min("delivered_on").alias("day"))
+    received = (arrivals.join(packs, "pack_id", "inner").groupBy("product_id", "day")
                 .agg(F.count(F.lit(1)).alias("received")))
-    sold = (sold_lines(tables).groupBy("product_id", F.to_date("sold_at").alias("day"))
+    sales = (tables["receipt_lines"].select("receipt_id", "pack_id")
+             .join(tables["receipts"].select("receipt_id", "sold_at"), "receipt_id")
+             .groupBy("pack_id").agg(F.to_date(F.min("sold_at")).alias("day")))
+    sold = (sales.join(packs, "pack_id", "inner").groupBy("product_id", "day")
             .agg(F.count(F.lit(1)).alias("sold")))
     df = received.join(sold, ["product_id", "day"], "full_outer")
     r, s_ = F.coalesce(F.col("received"), F.lit(0)), F.coalesce(F.col("sold"), F.lit(0))
@@ -527,10 +532,12 @@ FROM q
 
 STOCK_MOVEMENTS_SQL = """
 WITH r AS (SELECT k.product_id, d.delivered_on AS day, count(*) AS received
-           FROM deliveries d JOIN packs k ON k.pack_id = d.pack_id GROUP BY 1, 2),
-s AS (SELECT k.product_id, CAST(rc.sold_at AS DATE) AS day, count(*) AS sold
-      FROM receipt_lines l JOIN receipts rc ON rc.receipt_id = l.receipt_id JOIN packs k ON k.pack_id = l.pack_id
-      GROUP BY 1, 2)
+           FROM (SELECT pack_id, min(delivered_on) AS delivered_on FROM deliveries GROUP BY 1) d
+           JOIN packs k ON k.pack_id = d.pack_id GROUP BY 1, 2),
+s AS (SELECT k.product_id, f.day, count(*) AS sold
+      FROM (SELECT l.pack_id, CAST(min(rc.sold_at) AS DATE) AS day
+            FROM receipt_lines l JOIN receipts rc ON rc.receipt_id = l.receipt_id GROUP BY 1) f
+      JOIN packs k ON k.pack_id = f.pack_id GROUP BY 1, 2)
 SELECT coalesce(r.product_id, s.product_id) AS product_id, coalesce(r.day, s.day) AS day,
        CAST(coalesce(r.received, 0) AS BIGINT) AS received, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold,
        CAST(coalesce(r.received, 0) - coalesce(s.sold, 0) AS BIGINT) AS net_change

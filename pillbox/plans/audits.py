@@ -63,20 +63,14 @@ def double_sold_packs(tables: Tables) -> DataFrame:
 
 
 def duplicate_persons(tables: Tables) -> DataFrame:
-    """People entered more than once: names compared loosely, phones after cleaning.
-
-    Match keys are counted with one aggregate and joined back, so a key shared
-    by very many rows is split by skew handling rather than sorted in one task.
-    """
+    """People entered more than once: names compared loosely, phones after cleaning."""
     p = tables["persons"].where(F.col("birth_date").isNotNull()).select(
-        "person_id",
+        F.col("person_id").alias("row_key"),
         fold_name(F.col("last_name")).alias("k1"), fold_name(F.col("first_name")).alias("k2"),
         fold_name(F.col("middle_name")).alias("k3"), "birth_date",
         F.coalesce(normalize_phone(F.col("phone")), F.lit("")).alias("k5"))
-    keys = ["k1", "k2", "k3", "birth_date", "k5"]
-    groups = p.groupBy(*keys).agg(F.min("person_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")).where(
-        F.col("group_size") > 1)
-    return p.join(groups, keys, "inner").select("person_id", "group_id", "group_size")
+    return checks.rows_sharing_values([p]).select(
+        F.col("row_key").alias("person_id"), F.col("first_key").alias("group_id"), "group_size")
 
 
 def stock_flag_reconciliation(tables: Tables) -> DataFrame:

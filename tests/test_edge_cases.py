@@ -306,3 +306,46 @@ def test_month_end_stock_agrees_with_the_packs_in_stock(spark):
                                   receipts=[(1, T0, None, 1)], receipt_lines=[(1, 1, 3)]))
     last = analytics.stock_turnover(t).orderBy(F.desc("month")).first()
     assert last.on_hand_end == analytics.stock_levels(t).first().in_stock_packs == 2
+
+
+def test_rows_are_ranked_alike_however_they_are_split(spark):
+    from pillbox.operators.relational import sort_positions
+
+    values = ["9007199254740993", "9007199254740992", "5\t", " 4 ", "1e400", "b", "A", "-", None, "0.5", "7"] + ["b"] * 50
+    want = [9, 3, 2, 10, 1, 0, 4, 7, 6, 5, *range(11, 61), 8]
+    df = spark.createDataFrame(list(enumerate(values)), "id bigint, v string")
+    for n in (1, 7):
+        got = sort_positions(df.repartition(n), "v", ["id"]).orderBy("sort_pos").collect()
+        assert [r.sort_pos for r in got] == list(range(1, len(values) + 1))
+        assert [r.id for r in got] == want
+
+
+def test_outlying_ids_do_not_gather_the_others(spark):
+    from pillbox.operators.ids import assign_ids, with_positions
+
+    df = spark.range(5000).select(F.when(F.col("id") == 4999, 1 << 62).otherwise(F.col("id")).alias("request_id"))
+    ids = [r.new_id for r in assign_ids(df, "request_id", 100).orderBy("request_id").collect()]
+    assert ids == list(range(101, 5101))
+    plan = with_positions(df, [F.col("request_id")], "n")._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert with_positions(df.limit(0), [F.col("request_id")], "n").count() == 0
+
+
+def test_names_that_differ_in_case_only_are_one_person(spark):
+    from pillbox.plans.audits import duplicate_persons
+
+    names = ["Groß", "GROSS", "groẞ", "ΠΑΠΑΣ", "παπασ", "Παπας", "İl", "ıl", "Il", "ﬁn", "FIN"]
+    rows = [(i, n, "x", "", dt.date(2000, 1, 1), "+79990000001") for i, n in enumerate(names)]
+    persons = spark.createDataFrame(rows, SPECS["persons"].schema)
+    groups = {r.person_id: r.group_id for r in duplicate_persons({"persons": persons}).collect()}
+    assert groups == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3, 9: 9, 10: 9}
+
+
+def test_a_value_that_most_rows_share_is_reported_for_all_of_them(spark):
+    from pillbox.operators.checks import rows_sharing_values
+
+    rows = spark.range(20_000).select(F.col("id").alias("row_key"), F.when(F.col("id") % 3 > 0, "hot").otherwise(
+        F.col("id").cast("string")).alias("a"), F.when(F.col("id") % 5 > 0, 1).alias("b"))
+    found = rows_sharing_values([rows, rows.select("row_key", "row_key").toDF("row_key", "key")]).groupBy("set_no", "first_key", "group_size").count().collect()
+    hot = sum(1 for i in range(20_000) if i % 3 and i % 5)
+    assert [tuple(r) for r in found] == [(0, 1, hot, hot)]

@@ -11,7 +11,7 @@ MODULES = [views, reports, analytics, audits, lists, till]
 JOBS = sorted((m.__name__.rsplit(".", 1)[-1], n) for m in MODULES for n in dir(m) if n.endswith("_job"))
 BY_NAME = {m.__name__.rsplit(".", 1)[-1]: m for m in MODULES}
 # Lists over the catalogue (products), whose size does not grow with the data.
-CATALOGUE_WINDOWS = {"sort_rows_job", "sample_prescriptions_job"}
+CATALOGUE_WINDOWS = {"sample_prescriptions_job"}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
 
