@@ -79,7 +79,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        # Number signs such as '½' are words to the pattern, but no letters.
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         if self.seen is None or len(self.seen) > CACHED_WORDS:
             self.seen = _Seen(self)

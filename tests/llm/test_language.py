@@ -17,7 +17,7 @@ def test_known_words_come_first_then_the_longest_grams():
     assert "ging>" not in model.grams and "ing>" in model.grams
 
 
-@pytest.mark.parametrize("text", [None, "", "12 34 !!", " \n", "_"])
+@pytest.mark.parametrize("text", [None, "", "12 34 !!", " \n", "_", "½ ²"])
 def test_texts_without_letters(text):
     assert language.LanguageModel(COUNTS).predict(text) == ("und", 0.0)
 
