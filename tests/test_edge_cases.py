@@ -349,3 +349,29 @@ def test_a_value_that_most_rows_share_is_reported_for_all_of_them(spark):
     found = rows_sharing_values([rows, rows.select("row_key", "row_key").toDF("row_key", "key")]).groupBy("set_no", "first_key", "group_size").count().collect()
     hot = sum(1 for i in range(20_000) if i % 3 and i % 5)
     assert [tuple(r) for r in found] == [(0, 1, hot, hot)]
+
+
+@pytest.mark.parametrize("most", [100_000, 50])
+def test_competing_requests_are_settled_in_few_rounds(spark, monkeypatch, most):
+    """A chain of 1,000 requests, each wanting what the one before it wants, and random claims."""
+    import random
+
+    from pillbox.lineage import reliable_checkpoint
+
+    monkeypatch.setattr(posting, "GROUP_CLAIMS", most)
+    rng = random.Random(1)
+    length = 1000 if most > 1000 else 30
+    wanted = {i: {f"c{i}", f"c{i + 1}"} for i in range(length)}
+    wanted |= {5000 + i: {f"r{rng.randint(0, 120)}" for _ in range(rng.randint(1, 3))} for i in range(150)}
+    rows = [(i, s) for i, serials in wanted.items() for s in serials]
+    rng.shuffle(rows)
+    claims = spark.createDataFrame(rows, "request_id bigint, serial string").withColumn("_ord", F.struct("request_id"))
+    steps = []
+    won = posting.settle_claims(claims, lambda df: steps.append(1) or reliable_checkpoint(df))
+    taken, expected = set(), set()
+    for i in sorted(wanted):
+        if taken.isdisjoint(wanted[i]):
+            taken |= wanted[i]
+            expected.add(i)
+    assert {r.request_id for r in won.collect()} == expected
+    assert len(steps) < 80
