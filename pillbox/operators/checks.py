@@ -98,23 +98,6 @@ def rows_sharing_values(sets: list[DataFrame]) -> DataFrame:
     return candidates.join(groups, ["set_no", "_value"]).drop("_value")
 
 
-def foreign_key_violations(tables: Tables, spec: TableSpec) -> DataFrame | None:
-    """Non-null references with no parent row, one anti join per reference."""
-    out = []
-    for fk in spec.foreign_keys:
-        parent = SPECS[fk.parent]
-        keys = tables[fk.parent].select(F.col(parent.key).alias(fk.column))
-        child = tables[spec.name].select(F.col(spec.key).alias("row_key"), fk.column).where(
-            F.col(fk.column).isNotNull())
-        orphans = child.join(keys, fk.column, "left_anti")
-        out.append(orphans.select(
-            F.lit(spec.name).alias("table_name"), "row_key", F.lit("foreign_key").alias("rule"),
-            F.lit(fk.column).alias("column_name"), F.col(fk.column).cast("bigint").alias("ref_value"),
-            F.lit(fk.parent).alias("parent_table"), F.lit(fk.unchecked_at_source).alias("unchecked_at_source"),
-            F.lit(FOREIGN_KEY).alias("error_code")))
-    return _union(out)
-
-
 def check_not_null(tables: Tables, names=STORED_TABLES) -> DataFrame:
     return _union([not_null_violations(tables[n], SPECS[n]) for n in names])
 
@@ -134,7 +117,32 @@ def check_unique(tables: Tables, names=STORED_TABLES) -> DataFrame:
 
 
 def check_foreign_keys(tables: Tables, names=STORED_TABLES) -> DataFrame:
-    return _union([v for n in names if (v := foreign_key_violations(tables, SPECS[n])) is not None])
+    """Non-null references with no parent row.
+
+    The keys of all parents and all references to them meet in one aggregate, so a
+    parent is shuffled once however many columns refer to it.  Each (parent, value)
+    gets bit 0 if the parent has that row, and a bit for each column that refers to
+    it.  The rows behind the few values without a parent are then found by a join.
+    """
+    refs = [(n, fk) for n in names for fk in SPECS[n].foreign_keys]
+    parents = sorted({fk.parent for _, fk in refs})
+    tagged = [tables[p].select(F.lit(i).alias("parent"), F.col(SPECS[p].key).alias("value"), F.lit(1).cast("long").alias("bit"))
+              for i, p in enumerate(parents)]
+    tagged += [tables[n].where(F.col(fk.column).isNotNull()).select(
+        F.lit(parents.index(fk.parent)).alias("parent"), F.col(fk.column).alias("value"), F.lit(2 << j).cast("long").alias("bit"))
+        for j, (n, fk) in enumerate(refs)]
+    found = _union(tagged).groupBy("parent", "value").agg(F.bit_or("bit").alias("bits"))
+    orphans = reliable_checkpoint(found.where(F.col("bits").bitwiseAND(1) == 0).select("parent", "value", "bits"))
+    few = orphans.count() <= BROADCAST_KEYS
+    out = []
+    for j, (n, fk) in enumerate(refs):
+        values = orphans.where((F.col("parent") == parents.index(fk.parent)) & (F.col("bits").bitwiseAND(2 << j) != 0)).select("value")
+        rows = tables[n].select(F.col(SPECS[n].key).alias("row_key"), F.col(fk.column).alias("value"))
+        out.append(rows.join(F.broadcast(values) if few else values, "value", "left_semi").select(
+            F.lit(n).alias("table_name"), "row_key", F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column_name"),
+            F.col("value").alias("ref_value"), F.lit(fk.parent).alias("parent_table"),
+            F.lit(fk.unchecked_at_source).alias("unchecked_at_source"), F.lit(FOREIGN_KEY).alias("error_code")))
+    return _union(out)
 
 
 AUDIT_COLUMNS = ["table_name", "row_key", "rule", "column_name", "error_code"]

@@ -4,7 +4,8 @@ Receipts are a stream; the lines, deliveries and buyers they are priced from
 are static tables joined to each micro-batch.  Quotes are summed per shift
 in a stateful streaming aggregation, so late receipts count whenever they
 arrive, and the checkpoint makes a restart resume without counting a receipt
-twice.  State is one row per shift.
+twice.  State is one row per shift.  A batch stores the shifts that it changed;
+a shift's current revenue is what the latest batch stored for it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ..lineage import reliable_checkpoint
 from ..operators.relational import left_join_keyed
 from ..operators.sales import GROSS, quote, quote_lists, till_discount
 from ..session import new_run_dir
-from .monitor import latest, overwrite_each_batch
+from .monitor import overwrite_each_batch
 from .sources import read_stream
 
 
@@ -47,7 +48,7 @@ def shift_revenue(quoted: DataFrame) -> DataFrame:
 
 def start_shift_revenue(receipts: DataFrame, tables: Tables, out_dir: str, trigger: dict | None = None):
     agg = shift_revenue(quoted_receipts(receipts, *static_pricing(tables)))
-    return (agg.writeStream.outputMode("complete")
+    return (agg.writeStream.outputMode("update")
             .option("checkpointLocation", f"{out_dir}/checkpoints/revenue")
             .foreachBatch(overwrite_each_batch(f"{out_dir}/revenue")).trigger(**(trigger or {"availableNow": True})).start())
 
@@ -56,7 +57,15 @@ def run_shift_revenue(spark: SparkSession, receipts_path: str, tables: Tables, o
     """Process every receipt available now (resuming from the checkpoint); return the current result."""
     stream = read_stream(spark, receipts_path, SPECS["receipts"].schema)
     start_shift_revenue(stream, tables, out_dir).awaitTermination()
-    return latest(spark, f"{out_dir}/revenue").select("shift_id", "revenue", "receipts", "last_sold_at")
+    return current_revenue(spark, out_dir)
+
+
+def current_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The revenue of every shift after the batches so far."""
+    values = ["revenue", "receipts", "last_sold_at"]
+    stored = spark.read.parquet(f"{out_dir}/revenue")
+    return (stored.groupBy("shift_id").agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+            .select("shift_id", *[f"latest.{v}" for v in values]))
 
 
 def shift_revenue_stream_job(spark: SparkSession, root: str) -> DataFrame:
