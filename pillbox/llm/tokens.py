@@ -26,7 +26,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 
 # Entries a worker keeps (about 200 bytes each) and the longest string worth
 # keeping; the cache only saves time, never changes a result.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 CACHED_LENGTH = 64
 # Stands between strings that are encoded together: it becomes a byte that UTF-8 never uses.
 SEPARATOR = "\udcff"
