@@ -27,7 +27,11 @@ ALIGNED_PAIRS = 2000
 # Items of about so many words are held at once; more are searched for in several passes.
 HELD_WORDS = 1_000_000
 
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+HAS_SPACELESS = re.compile(f"[{SPACELESS}]")
 WORD = re.compile(r"\w+")
+WORD_OR_CHARACTER = re.compile(rf"[{SPACELESS}]|[^\W{SPACELESS}]+")
 # Odd multipliers that combine the hashes of a seed's words by place.
 PLACES = np.array([2 * xxhash.xxh64_intdigest(str(i), 1) + 1 & (1 << 64) - 1 for i in range(SEED_WORDS)], np.uint64)
 
@@ -53,7 +57,9 @@ def seeds(hashed: np.ndarray) -> np.ndarray:
 
 
 def split_words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Lower-case words; in scripts written without spaces each character is one."""
+    text = (text or "").lower()
+    return (WORD if text.isascii() or not HAS_SPACELESS.search(text) else WORD_OR_CHARACTER).findall(text)
 
 
 def item_passages(benchmark: DataFrame) -> DataFrame:

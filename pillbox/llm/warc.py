@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pillbox.lineage import reliable_checkpoint
 from pillbox.llm.files import open_fs
-from pillbox.session import new_run_dir
+from pillbox.session import checkpoint_root, new_run_dir
 
 CHUNK_BYTES = 256 << 10
 # Equal payloads shorter than this are stored again instead of being referred to.
@@ -26,6 +27,18 @@ CHUNKS = ("page_id long, record_type string, refers_to long, url string, payload
           "chunk int, data binary, digest string, last boolean")
 
 
+def later_copies(heads: DataFrame) -> DataFrame:
+    """page_id, digest and first_id of every page whose payload a smaller page_id, first_id, has too.
+
+    Only ids and digests take part.  They and each payload's first page are stored before
+    they are joined, so that the join can split a payload that very many pages have.
+    """
+    heads = reliable_checkpoint(heads)
+    firsts = reliable_checkpoint(heads.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+                                 .where("n > 1 and first_id is not null").select("digest", "first_id"))
+    return heads.join(firsts, "digest").where(~F.col("page_id").eqNullSafe(F.col("first_id"))).distinct()
+
+
 def page_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of pages (page_id, url, html; null html: empty).
 
@@ -35,15 +48,17 @@ def page_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     and have one row without data.  Rows that repeat that id keep their data too, as do rows
     whose equals all lack an id.
     """
+    checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = (pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
              .withColumn("digest", F.sha2("payload", 256)).withColumn("payload_bytes", F.octet_length("payload").cast("long")))
-    firsts = (pages.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
-              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id"))
-    again = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    typed = pages.join(firsts, "digest", "left").select(
-        "page_id", F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.when(again, F.col("first_id")).alias("refers_to"), "url", "payload_bytes", "digest",
+    later = later_copies(pages.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).select("page_id", "digest"))
+    again = F.col("first_id").isNotNull()
+    # Joined by page and digest, the payloads spread evenly however often one of them occurs.
+    same = pages["page_id"].eqNullSafe(later["page_id"]) & (pages["digest"] == later["digest"])
+    typed = pages.join(later, same, "left").select(
+        pages["page_id"], F.when(again, "revisit").otherwise("response").alias("record_type"),
+        F.col("first_id").alias("refers_to"), "url", "payload_bytes", pages["digest"],
         F.when(again, F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
     chunks = F.greatest(F.lit(1), F.ceil(F.octet_length("payload") / chunk_bytes)).cast("int")
     return (typed.withColumn("chunks", chunks).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))

@@ -90,3 +90,13 @@ def test_odd_rows(spark):
     more = docs.union(spark.createDataFrame([(None, "nothing of it")], docs.schema))
     assert sorted(((r.doc_id, r.text) for r in dc.drop_contaminated(more, benchmark).collect()), key=str) == [
         (1, None), (2, ""), (None, "nothing of it")]
+
+
+def test_an_item_without_spaces_is_found_inside_a_longer_text(spark):
+    # Made-up sentences.
+    item = "三只小船在黎明前离开了安静的港口"
+    docs = spark.createDataFrame([(1, f"昨天晚上大家都说{item}然后天气变得很冷"), (2, "昨天晚上天气变得很冷而且没有船"), (3, f"note: {item[:9]}x{item[9:]}")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.contaminated(docs, benchmark).collect()} == {(1, 5), (3, 5)}
+    assert dc.split_words("Zwei Wörter 港口x") == ["zwei", "wörter", "港", "口", "x"]
