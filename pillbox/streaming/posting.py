@@ -4,134 +4,85 @@ Sale requests are de-duplicated on request_id by a stateful streaming
 operator, so a re-delivered copy is dropped even when it arrives in a later
 micro-batch.  Each micro-batch is posted by the batch posting job in arrival
 order (received_at, then request_id) against the stock as it stands after
-all earlier batches: the stored packs with every earlier batch's sold packs
-flagged out.
-
-Each batch writes into its own folder named by the batch id and finishes
-with a completion marker.  A replayed batch whose marker exists is skipped,
-and a batch without one is written again from scratch into a fresh folder
-named by batch id and attempt, so a batch is posted exactly once.  Receipt
-and line ids continue above the highest id issued so far, which each batch
-stores with its outputs so the next batch need not scan earlier ones; every
-few batches the packs sold so far are folded into one compacted folder, so a
-batch reads the latest compaction and the few batches after it.
+all earlier batches (see `stock`).
+
+Each batch writes into a fresh folder named by batch id and attempt, and is
+committed by one small file that also holds what the next batch has to know: the
+last ids issued and where the stock is.  So a batch reads one earlier commit and
+no history.  A replayed batch that is committed already is skipped, and one that
+failed before is written again from scratch, so a batch is posted exactly once.
 """
 
 from __future__ import annotations
 
-import os
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import REQUESTS_SCHEMA, Tables, read_tables
-from ..operators.posting import apply_sold, post_sales
+from ..operators.posting import post_sales, sale_requests
 from ..session import new_run_dir
 from .sources import read_stream
+from .stock import BUCKET_ROWS, Stock
 
-MARKER = "_COMMITTED"
-
-
-def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
-    """Folders of committed batches, by reading the markers written with them."""
-    return sorted(_marks(spark, f"{out_dir}/batches/*/{MARKER}"))
+OUTCOME_SCHEMA = "request_id bigint, status string, error_code string, receipt_id bigint, total decimal(24,6)"
+COMMIT_SCHEMA = ("batch_id bigint, folder string, receipt_high bigint, line_high bigint, "
+                 "stock string, buckets bigint, sold array<struct<batches: bigint, folder: string>>")
+# Sold packs of so many batches are kept apart before they are folded together.
+COMPACT_EVERY = 20
 
 
-def _marks(spark: SparkSession, pattern: str) -> set[str]:
-    """The texts of all markers; none if there are no such files yet.  Any other
-    read error stops the batch: taken for an empty history it would post sales twice."""
+def commits(spark: SparkSession, out_dir: str, batch: int | str = "*") -> list[Row]:
+    """What committed batches noted, by batch; of one batch or of all.  Any read error but a
+    missing path stops the caller: taken for an empty history it would post sales twice."""
     try:
-        return {m["value"] for m in spark.read.text(pattern).select("value").collect()}
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_dir}/commits/{batch}").orderBy("batch_id").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return set()
-
-
-def _read_all(spark: SparkSession, folders: list[str], name: str, schema: str) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
-
-
-OUTCOME_SCHEMA = "request_id bigint, status string, error_code string, receipt_id bigint, total decimal(24,6)"
-
-
-COMPACT_EVERY = 20
+        return []
 
 
-def batch_number(folder: str) -> int:
-    return int(re.search(r"batch=([0-9]+)\.", os.path.basename(folder)).group(1))
-
-
-def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
-    """(last batch covered, folder) of the newest committed compaction, if any."""
-    found = [(int(m.split("\t")[0]), m.split("\t")[1]) for m in _marks(spark, f"{out_dir}/compacted/*/{MARKER}")]
-    return max(found) if found else None
-
-
-def sold_so_far(spark: SparkSession, out_dir: str, done: list[str]) -> DataFrame:
-    """Packs sold by committed batches: the newest compaction plus the batches after it."""
-    compaction = latest_compaction(spark, out_dir)
-    upto = compaction[0] if compaction else -1
-    later = [d for d in done if batch_number(d) > upto]
-    sold = _read_all(spark, later, "sold_packs", "pack_id bigint")
-    if compaction:
-        sold = spark.read.schema("pack_id bigint").parquet(compaction[1]).unionByName(sold)
-    return sold
-
-
-def compact(spark: SparkSession, out_dir: str, batch_id: int) -> None:
-    """Fold the sold packs of every committed batch up to `batch_id` into one folder."""
-    folder = f"{out_dir}/compacted/upto={batch_id}.{uuid.uuid4().hex[:8]}"
-    done = [d for d in committed_batches(spark, out_dir) if batch_number(d) <= batch_id]
-    sold_so_far(spark, out_dir, done).write.parquet(f"{folder}/sold_packs")
-    spark.createDataFrame([(f"{batch_id}\t{folder}/sold_packs",)], "value string").coalesce(1).write.text(
-        f"{folder}/{MARKER}")
+def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of committed batches."""
+    return [c["folder"] for c in commits(spark, out_dir)]
 
 
 def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str,
-               compact_every: int = COMPACT_EVERY) -> None:
-    """Post one micro-batch idempotently; every `compact_every` batches the
-    sold packs so far are folded into one folder."""
+               compact_every: int = COMPACT_EVERY, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Post one micro-batch, unless it is committed already."""
     spark = batch.sparkSession
-    done = committed_batches(spark, out_dir)
-    if any(os.path.basename(d).startswith(f"batch={batch_id}.") for d in done):
+    if commits(spark, out_dir, batch_id):
         return
+    if batch_id:
+        before = commits(spark, out_dir, batch_id - 1)
+        if not before:
+            raise ValueError(f"{out_dir} does not hold batch {batch_id - 1}, which batch {batch_id} follows")
+        top_receipt, top_line = before[0]["receipt_high"], before[0]["line_high"]
+        stock = Stock(spark, before[0]["stock"], before[0]["buckets"], [tuple(part) for part in before[0]["sold"]])
+    else:
+        top_receipt, top_line = _max(tables["receipts"], "receipt_id"), _max(tables["receipt_lines"], "line_id")
+        stock = Stock.create(tables, f"{out_dir}/stock/{uuid.uuid4().hex}", bucket_rows)
+
     folder = f"{out_dir}/batches/batch={batch_id}.{uuid.uuid4().hex[:8]}"
-    sold = sold_so_far(spark, out_dir, done)
-    top_receipt, top_line = last_marks(spark, done, tables)
-    current = tables.replaced(packs=apply_sold(tables["packs"], sold))
-    current.issued.update(receipt_id=top_receipt, line_id=top_line)
     batch = batch.persist()
+    packs, deliveries = stock.named(sale_requests(batch).select(F.explode("pack_ids").alias("pack_id")).distinct())
+    current = tables.replaced(packs=packs, deliveries=deliveries)
+    current.issued.update(receipt_id=top_receipt, line_id=top_line)
     result = post_sales(batch, current, arrival_order=True)
     result.outcomes.write.parquet(f"{folder}/outcomes")
     result.receipts.write.parquet(f"{folder}/receipts")
     result.receipt_lines.write.parquet(f"{folder}/receipt_lines")
-    result.sold_packs.write.parquet(f"{folder}/sold_packs")
-    new_receipt = _max(spark.read.parquet(f"{folder}/receipts"), "receipt_id")
-    new_line = _max(spark.read.parquet(f"{folder}/receipt_lines"), "line_id")
-    spark.createDataFrame([(batch_id, max(top_receipt, new_receipt), max(top_line, new_line))], MARKS_SCHEMA) \
-        .coalesce(1).write.parquet(f"{folder}/marks")
-    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(f"{folder}/{MARKER}")
+    result.sold_packs.join(packs.select("pack_id", "serial"), "pack_id").write.parquet(f"{folder}/sold_packs")
     batch.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, out_dir, batch_id)
-
-
-MARKS_SCHEMA = "batch_id bigint, receipt_high bigint, line_high bigint"
-
-
-def last_marks(spark: SparkSession, done: list[str], tables: Tables) -> tuple[int, int]:
-    """The highest receipt and line ids issued so far: from the latest
-    committed batch's marks, or from the stored tables before the first."""
-    if done:
-        marks = _read_all(spark, done, "marks", MARKS_SCHEMA).orderBy(F.desc("batch_id")).first()
-        return int(marks["receipt_high"]), int(marks["line_high"])
-    return _max(tables["receipts"], "receipt_id"), _max(tables["receipt_lines"], "line_id")
+    stock.add_sold(f"{folder}/sold_packs", compact_every)
+    top_receipt = max(top_receipt, _max(spark.read.parquet(f"{folder}/receipts"), "receipt_id"))
+    top_line = max(top_line, _max(spark.read.parquet(f"{folder}/receipt_lines"), "line_id"))
+    # One file, which the file system moves to its place whole; an attempt that failed before left none.
+    spark.createDataFrame([(batch_id, folder, top_receipt, top_line, stock.folder, stock.buckets, stock.sold)], COMMIT_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{out_dir}/commits/{batch_id}")
 
 
 def _max(df: DataFrame, key: str) -> int:
@@ -150,7 +101,10 @@ def start_sales_stream(log: DataFrame, tables: Tables, out_dir: str, trigger: di
 
 def posted_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Outcomes of every committed batch."""
-    return _read_all(spark, committed_batches(spark, out_dir), "outcomes", OUTCOME_SCHEMA)
+    folders = committed_batches(spark, out_dir)
+    if not folders:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(*[f"{f}/outcomes" for f in folders])
 
 
 def run_sales_stream(spark: SparkSession, log_path: str, tables: Tables, out_dir: str,
