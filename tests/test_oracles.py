@@ -3,9 +3,9 @@
 import pytest
 
 from compare import compare
-from pillbox.plans import analytics, audits, lists, products, reports, till, views
+from pillbox.plans import analytics, audits, customers, lists, products, reports, till, views
 
-MODULES = [reports, analytics, audits, lists, products, till, views]
+MODULES = [reports, analytics, audits, customers, lists, products, till, views]
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[-1], name[: -len("_SQL")].lower())
     for module in MODULES
