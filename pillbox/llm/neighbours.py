@@ -15,7 +15,7 @@ from pillbox.session import checkpoint_root
 # Hash tables, and buckets of each in which a query looks.  On unclustered
 # 64-dimensional vectors this finds over nine tenths of the true five nearest.
 TABLES, PROBES = 8, 24
-# Vectors of one bucket that one task compares at a time.
+# Vectors, and queries, of one bucket that one task compares at a time.
 BLOCK_VECTORS = 20_000
 ROTATIONS = 3
 
@@ -73,11 +73,15 @@ def hashed(groups: DataFrame, tables: int, probes: int) -> DataFrame:
 def compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_group, group_id and score of the k best in each bucket and block.
 
-    Large buckets are split into blocks, and the queries of a bucket go to
-    each of its blocks, so no task holds a whole bucket."""
-    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    blocks = index.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("group_id"), F.col("blocks")).cast("int"))
-    asked = queries.join(sizes, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    Both the vectors and the queries of a large bucket are split into blocks, and each
+    block of the one meets each of the other, so no task holds a whole bucket.
+    Buckets without queries are left out before anything is shuffled by block."""
+    count = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias(name))
+    sizes = count(index, "blocks").join(count(queries, "query_blocks"), "bucket")
+    one_of = lambda blocks: F.pmod(F.xxhash64("group_id"), F.col(blocks)).cast("int")
+    all_of = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    blocks = index.join(sizes, "bucket").withColumn("block", one_of("blocks")).withColumn("query_block", all_of("query_blocks"))
+    asked = queries.join(sizes, "bucket").withColumn("query_block", one_of("query_blocks")).withColumn("block", all_of("blocks"))
 
     def best(asked: pa.Table, found: pa.Table) -> pa.Table:
         rows = ([], [], [])
@@ -99,7 +103,7 @@ def compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.table({"query_group": pa.array(rows[0], pa.int64()), "group_id": pa.array(rows[1], pa.int64()),
                          "score": pa.array(rows[2], pa.float64())})
 
-    keys = ["bucket", "block"]
+    keys = ["bucket", "block", "query_block"]
     return (asked.select(*keys, "group_id", "vector").groupBy(keys)
             .cogroup(blocks.select(*keys, "group_id", "vector").groupBy(keys))
             .applyInArrow(best, "query_group long, group_id long, score double"))
