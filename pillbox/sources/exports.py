@@ -29,11 +29,12 @@ def unescape(field: Column) -> Column:
     The text is split on escaped backslashes first, so that '\\\\n' (an escaped
     backslash followed by n) is not read as a newline; the other escapes are
     undone inside the pieces, which are then joined with single backslashes.
+    Most texts hold no backslash and are taken as they are.
     """
     pieces = F.split(field, r"\\\\", -1)
     fixed = F.transform(pieces, lambda p: F.replace(F.replace(F.replace(
         p, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
-    return F.array_join(fixed, "\\")
+    return F.when(F.contains(field, F.lit("\\")), F.array_join(fixed, "\\")).otherwise(field)
 
 
 def parse_field(raw: Column, data_type: T.DataType) -> Column:
@@ -51,23 +52,15 @@ def parse_field(raw: Column, data_type: T.DataType) -> Column:
 
 def load_export(spark: SparkSession, path: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines with reason) from one table export."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
     n = len(spec.columns)
-    fields = F.split(F.col("line"), "\t", -1)
-    df = lines.withColumn("_f", fields)
-    typed, errors = [], []
-    for i, f in enumerate(spec.schema.fields):
-        raw = F.col("_f")[i]
-        value = F.when(raw != NULL_MARK, parse_field(raw, f.dataType))
-        typed.append(value.alias(f.name))
-        errors.append(F.when((raw != NULL_MARK) & value.isNull(), F.lit(f"bad {f.name}")))
-    count_ok = F.size("_f") == n
-    df = df.select("line", count_ok.alias("_count_ok"),
-                   *[F.when(count_ok, t).alias(c) for t, c in zip(typed, spec.columns)],
-                   F.when(count_ok, F.concat_ws("; ", *errors)).alias("_errors"))
-    reason = F.when(~F.col("_count_ok"), F.format_string(f"expected {n} fields, found %d", F.size(
-        F.split(F.col("line"), "\t", -1)))).when(F.col("_errors") != "", F.col("_errors"))
-    df = df.withColumn("reason", reason)
+    df = spark.read.text(path).select(F.col("value").alias("line"), F.split("value", "\t", -1).alias("_f"))
+    raw = {f.name: F.when(F.size("_f") == n, F.nullif(F.get("_f", F.lit(i)), F.lit(NULL_MARK))) for i, f in enumerate(spec.schema.fields)}
+    df = df.select("line", F.size("_f").alias("_found"), *[raw[c].alias(f"_raw_{c}") for c in spec.columns])
+    df = df.select("*", *[parse_field(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name) for f in spec.schema.fields])
+    errors = F.concat_ws("; ", *[F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"bad {c}")) for c in spec.columns])
+    reason = F.when(F.col("_found") != n, F.format_string(f"expected {n} fields, found %d", "_found")).otherwise(F.nullif(errors, F.lit("")))
+    # Rows are kept or quarantined after they are counted, so the optimizer can't repeat the parsing in the filter for every use of a field.
+    df = df.withColumn("reason", reason).observe(f"{spec.name} export", F.count(F.lit(1)).alias("lines"))
     loaded = df.where(F.col("reason").isNull()).select(*spec.columns)
     quarantined = df.where(F.col("reason").isNotNull()).select(
         F.lit(spec.name).alias("table_name"), "line", "reason")
