@@ -68,7 +68,9 @@ def post_batch(batch: DataFrame, batch_id: int, tables: Tables, out_dir: str,
 
     folder = f"{out_dir}/batches/batch={batch_id}.{uuid.uuid4().hex[:8]}"
     batch = batch.persist()
-    packs, deliveries = stock.named(sale_requests(batch).select(F.explode("pack_ids").alias("pack_id")).distinct())
+    # The outer form keeps Spark from decoding each body once more in a filter for empty lists.
+    listed = sale_requests(batch).select(F.explode_outer("pack_ids").alias("pack_id")).where("pack_id is not null")
+    packs, deliveries = stock.named(listed.distinct())
     current = tables.replaced(packs=packs, deliveries=deliveries)
     current.issued.update(receipt_id=top_receipt, line_id=top_line)
     result = post_sales(batch, current, arrival_order=True)
