@@ -68,12 +68,9 @@ def sales_report(tables: Tables, start, end) -> DataFrame:
                                        "last_name", "first_name", "middle_name")
     packs = tables["packs"].select("pack_id", "product_id")
     products = tables["products"].select("product_id", "name", "manufacturer", "dosage", "prescription_only")
-    df = (receipts.select("receipt_id", "sold_at", "person_id")
-          .join(lines, "receipt_id", "inner")
-          .join(packs, "pack_id", "inner")
-          .join(products, "product_id", "inner")
-          .join(totals, "receipt_id", "left"))
-    df = left_join_keyed(df, persons, "person_id")
+    # Names join the receipts, which are fewer than the lines, so a line is shuffled with the text of its product only.
+    sold = left_join_keyed(receipts.select("receipt_id", "sold_at", "person_id"), persons, "person_id").join(totals, "receipt_id", "left")
+    df = lines.join(packs, "pack_id", "inner").join(products, "product_id", "inner").join(sold, "receipt_id", "inner")
 
     def name(c: str):
         return F.coalesce(F.col(c), F.lit("-")).alias(c)
