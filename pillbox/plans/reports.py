@@ -96,32 +96,33 @@ def sales_report_total(tables: Tables, start, end) -> DataFrame:
 
 def export_lines(report: DataFrame, labels: dict[str, str], total_column: str | None = None,
                  total_text: dict[str, str] | None = None, order: tuple[str, ...] = ()) -> DataFrame:
-    """A report as labelled text lines: part ('labels', 'line' or 'total') and cells, sorted for writing.
+    """A report as labelled text lines in order: part ('labels', 'line' or 'total') and cells.
 
     `labels` maps column names to labels, in output order.  The total line
     holds the sum of `total_column` and the words of `total_text` in their
-    columns.  The sort is by part and then by the report's columns in `order`, so
-    the lines of a large report are spread over many tasks.
+    columns.  The lines are sorted by the report's columns in `order`, over many tasks
+    if there are many.  The sorted report is cached: the lines and their total come
+    from it, so the report is computed once, and sorted before it is turned into texts.
     """
     types = {f.name: f.dataType for f in report.schema}
+    report = keep((report.orderBy(*order) if order else report).select(*dict.fromkeys([*labels, *order])))
 
     def text(c: str):
         return format_datetime(F.col(c)) if types[c].typeName().startswith("timestamp") else F.col(c).cast("string")
 
-    def row(place: int, part: str, cells: list) -> list:
-        return [F.lit(place).alias("place"), F.lit(part).alias("part"), F.array(*[F.coalesce(c, F.lit("")) for c in cells]).alias("cells")]
+    def row(part: str, cells: list) -> list:
+        return [F.lit(part).alias("part"), F.array(*[F.coalesce(c, F.lit("")) for c in cells]).alias("cells")]
 
-    keys = [F.col(c).alias(f"key_{i}") for i, c in enumerate(order)]
-    none = [F.lit(None).cast(types[c]).alias(f"key_{i}") for i, c in enumerate(order)]
-    lines = report.select(*row(1, "line", [text(c) for c in labels]), *keys)
-    lines = report.sparkSession.range(1).select(*row(0, "labels", [F.lit(x) for x in labels.values()]), *none).unionByName(lines)
+    # A union keeps the order of its parts.
+    lines = (report.sparkSession.range(1).select(*row("labels", [F.lit(x) for x in labels.values()]))
+             .unionByName(report.select(*row("line", [text(c) for c in labels]))))
     if total_column:
         scale = getattr(types[total_column], "scale", 0)
         total = report.agg(F.coalesce(F.sum(total_column), F.lit(0)).cast(f"decimal(38,{scale})").cast("string").alias("total"))
         words = total_text or {}
-        lines = lines.unionByName(total.select(*row(2, "total", [
-            F.col("total") if c == total_column else F.lit(words.get(c, "")) for c in labels]), *none))
-    return lines.orderBy("place", *[f"key_{i}" for i in range(len(order))]).select("part", "cells")
+        lines = lines.unionByName(total.select(*row("total", [
+            F.col("total") if c == total_column else F.lit(words.get(c, "")) for c in labels])))
+    return lines
 
 
 def write_export(lines: DataFrame, columns: int, path: str) -> None:
@@ -146,7 +147,6 @@ def export_reports(tables: Tables, supply_period: tuple, sales_period: tuple, fo
                                              order=("sold_at", "line_id")))}
     written = []
     for name, (labels, lines) in exports.items():
-        lines = keep(lines)
         write_export(lines, len(labels), f"{folder}/{name}")
         written.append(lines.select(F.lit(name).alias("report"), "part", "cells"))
     return written[0].unionByName(written[1])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -264,6 +265,15 @@ def test_report_export_has_labels_and_a_total_row(spark, tmp_path):
     assert [x.split(",")[0] for x in written[1:-1]] == ["4", "10"]
 
 
+def test_the_total_of_an_export_is_that_of_its_lines(spark):
+    # Amounts that come out differently each time, so a report computed twice would not add up.
+    amount = F.udf(lambda _: random.randrange(10**6), "long").asNondeterministic()
+    report = spark.range(50, numPartitions=4).select("id", amount("id").alias("amount"))
+    cells = [r.cells for r in reports.export_lines(report, {"id": "Id", "amount": "Amount"}, "amount", order=("id",)).collect()]
+    assert cells[0] == ["Id", "Amount"] and [c[0] for c in cells[1:-1]] == [str(i) for i in range(50)]
+    assert int(cells[-1][1]) == sum(int(c[1]) for c in cells[1:-1])
+
+
 def test_project_columns_picks_orders_renames_and_hides(spark):
     t = make_tables(spark, **base())
     df = relational.project_columns(t["staff"], {"staff_id": "Id", "personal_code": "Code", "title_id": "Title"},
