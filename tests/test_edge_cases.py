@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pillbox.catalog import REQUESTS_SCHEMA, SPECS, STORED_TABLES, Tables
 from pillbox.functions.text import is_valid_phone
+from pillbox.lineage import reliable_checkpoint
 from pillbox.operators import changes, people, posting, relational, sales, supply
 from pillbox.operators.ids import assign_ids
 from pillbox.plans import analytics, reports
@@ -385,3 +386,16 @@ def test_competing_requests_are_settled_in_few_rounds(spark, monkeypatch, most):
             expected.add(i)
     assert {r.request_id for r in won.collect()} == expected
     assert len(steps) < 80
+
+
+def test_a_batch_of_sales_looks_up_each_listed_pack_once(spark):
+    t = make_tables(spark, **base(packs=[pack(1, "aaaaaAA")], deliveries=[delivery(1, 1, "145.20")], api_requests=[sale([1])]))
+    reads = []
+
+    def count_reads(df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("made_on#"))
+        return reliable_checkpoint(df)
+
+    assert outcomes(posting.post_sales(t["api_requests"], t, checkpoint=count_reads).outcomes)[1].status == "accepted"
+    # Once for the listed packs, and in one step for sold packs with their serials.
+    assert sum(reads) == 2
