@@ -279,7 +279,9 @@ def test_demand_forecast_matches_smoothing(spark, sf001):
         models.load(sf001, "packs")[["pack_id", "product_id"]], on="pack_id")
     lines["week"] = (lines.sold_at - pd.to_timedelta(lines.sold_at.dt.weekday, unit="D")).dt.normalize()
     weekly = lines.groupby(["product_id", "week"]).size()
-    last_week = weekly.index.get_level_values(1).max()
+    # The history ends on a Saturday: its last week is unfinished and does not count.
+    last_week = weekly.index.get_level_values(1).max() - pd.Timedelta(days=7)
+    weekly = weekly[weekly.index.get_level_values(1) <= last_week]
     for pid, series in weekly.groupby(level=0):
         weeks = pd.date_range(series.index.get_level_values(1).min(), last_week, freq="7D")
         values = series.droplevel(0).reindex(weeks, fill_value=0).tolist()
